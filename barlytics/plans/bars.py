@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators import crossover, features, folds, metrics, series
-from barlytics.schemas import DATE, FEATURES, TICKER
+from barlytics.schemas import DATE, TICKER
 from barlytics.sources.tables import read_prices
 
 BENCHMARK = "IDXW"  # the benchmark ticker of the stored universe
@@ -113,10 +113,6 @@ def strategy_summary(spark: SparkSession, base: str) -> DataFrame:
     return crossover.strategy_summary(crossover.crossover_backtest(_prices(spark, base)))
 
 
-def _feature_series(spark: SparkSession, base: str) -> DataFrame:
-    return features.with_features(series.with_daily_return(_prices(spark, base)))
-
-
 def ma_ratios(spark: SparkSession, base: str) -> DataFrame:
     """Each bar's 50- and 200-bar means relative to its close."""
     return features.with_ma_ratios(_prices(spark, base)).select(TICKER, DATE, "ma50_ratio", "ma200_ratio")
@@ -184,21 +180,24 @@ def fold_scaling(spark: SparkSession, base: str) -> DataFrame:
     return folds.fold_scaling(walk_forward_fold_table(spark, base))
 
 
+def fold_table_from(prices: DataFrame) -> DataFrame:
+    """Feature rows of ``prices`` with row_idx and fold."""
+    return folds.walk_forward_folds(features.feature_table(series.with_daily_return(prices)))
+
+
+def aligned_backtest_from(prices: DataFrame) -> DataFrame:
+    """Crossover summary of ``prices`` trimmed per ticker to its walk-forward start date."""
+    bt = crossover.crossover_backtest(prices)
+    return crossover.aligned_summary(bt, folds.ml_start_dates(fold_table_from(prices)))
+
+
 def aligned_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Crossover summary trimmed per ticker to its walk-forward start date."""
-    prices = _prices(spark, base)
-    bt = crossover.crossover_backtest(prices)
-    starts = folds.ml_start_dates(folds.walk_forward_folds(features.feature_table(series.with_daily_return(prices))))
-    return crossover.aligned_summary(bt, starts)
+    return aligned_backtest_from(_prices(spark, base))
 
 
 def aligned_backtest_exact(spark: SparkSession, base: str) -> DataFrame:
     """Crossover summary over exactly the days on which a lagged model signal trades."""
     prices = _prices(spark, base)
-    bt = crossover.crossover_backtest(prices)
-    fold_rows = folds.walk_forward_folds(features.feature_table(series.with_daily_return(prices)))
-    window = fold_rows.where(F.col("row_idx") >= folds.INITIAL_TRAIN + 1)
-    return crossover.exact_window_summary(bt, window)
-
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["FEATURES"]
+    window = fold_table_from(prices).where(F.col("row_idx") >= folds.INITIAL_TRAIN + 1)
+    return crossover.exact_window_summary(crossover.crossover_backtest(prices), window)

@@ -5,10 +5,10 @@ tables registered as views under their own names. Tests run both and compare
 the rows. The shared text below builds the per-bar columns once.
 """
 
-# Per-bar columns over price_store: carried close and volume, return, growth,
-# drawdown, moving averages, crossover, features and label.
-_BARS = """
-WITH carried AS (
+# Per-bar columns over a price relation: carried close and volume, return,
+# growth, drawdown, moving averages, crossover, features and label.
+_BAR_CTES = """
+carried AS (
   SELECT *,
     last_value(close IGNORE NULLS) OVER run AS f,
     last_value(volume IGNORE NULLS) OVER run AS g,
@@ -18,7 +18,7 @@ WITH carried AS (
     avg(close) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS a200,
     lead(close) OVER w AS next_close,
     lead(date) OVER w AS next_date
-  FROM price_store
+  FROM {source}
   WINDOW w AS (PARTITION BY ticker ORDER BY date),
          run AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ), ret AS (
@@ -83,6 +83,14 @@ WITH carried AS (
 """
 
 
+def bar_ctes(source: str = "price_store") -> str:
+    """The per-bar CTEs over ``source``, without the leading WITH."""
+    return _BAR_CTES.replace("{source}", source)
+
+
+_BARS = "WITH " + bar_ctes()
+
+
 def _summary(rows: str) -> str:
     return f"""
 SELECT ticker,
