@@ -159,3 +159,12 @@ def strategy_averages(spark: SparkSession, base: str) -> DataFrame:
 def window_consistency(spark: SparkSession, base: str) -> DataFrame:
     """Whether each requested ticker's newest run shares one window."""
     return results.window_consistency(_requested(spark, base), read_results(spark, base))
+
+
+def stream_ingest_bars(spark: SparkSession, base: str) -> DataFrame:
+    """The store after applying vendor_bars read as a stream of landings."""
+    from barlytics.sources.tables import table_path
+    from barlytics.streaming.landings import read_landings, stream_ingest
+
+    landings = read_landings(spark, table_path(base, "vendor_bars"))
+    return stream_ingest(read_prices(spark, base), landings, run_folder(spark, "stream_ingest"))

@@ -6,14 +6,17 @@ stored sample tables is 2027-01-09 12:00:00.
 
 from barlytics.plans.bars_sql import _BARS, _summary
 
+# NaN prices become NULL. The test goes through text because a numeric NaN
+# test on a raw Parquet column can be folded away from column statistics,
+# which leave NaN out.
 _LANDED = """
 landed AS (
   SELECT ticker, date, open, high, low, close, volume FROM (
     SELECT ticker, CAST("Date" AS DATE) AS date,
-      CASE WHEN isnan("Open") THEN NULL ELSE "Open" END AS open,
-      CASE WHEN isnan("High") THEN NULL ELSE "High" END AS high,
-      CASE WHEN isnan("Low") THEN NULL ELSE "Low" END AS low,
-      CASE WHEN isnan("Close") THEN NULL ELSE "Close" END AS close,
+      CASE WHEN CAST("Open" AS VARCHAR) = 'nan' THEN NULL ELSE "Open" END AS open,
+      CASE WHEN CAST("High" AS VARCHAR) = 'nan' THEN NULL ELSE "High" END AS high,
+      CASE WHEN CAST("Low" AS VARCHAR) = 'nan' THEN NULL ELSE "Low" END AS low,
+      CASE WHEN CAST("Close" AS VARCHAR) = 'nan' THEN NULL ELSE "Close" END AS close,
       "Volume" AS volume,
       row_number() OVER (PARTITION BY ticker, CAST("Date" AS DATE) ORDER BY seq DESC) AS rn
     FROM vendor_bars) WHERE rn = 1
