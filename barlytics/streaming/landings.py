@@ -78,8 +78,8 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 
 
 def read_landings(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed vendor files at ``path`` (a folder or one file) as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schemas.VENDOR_BARS)
+    """Landed vendor files at ``path`` (a folder tree or one file) as a stream, with the declared schema."""
+    reader = spark.readStream.schema(schemas.VENDOR_BARS).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(_stream_path(spark, path))

@@ -10,7 +10,8 @@ from barlytics import schemas
 def bar_rows(closes, ticker="A", start=date(2024, 1, 1), volumes=None, opens="close"):
     """One bar per consecutive day; open, high and low equal the close unless given."""
     rows = []
-    for i, close in enumerate(closes):
+    for i, value in enumerate(closes):
+        close = None if value is None else float(value)
         volume = 100 if volumes is None else volumes[i]
         open_ = close if opens == "close" else opens[i]
         rows.append((ticker, start + timedelta(days=i), open_, close, close, close, volume))

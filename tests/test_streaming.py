@@ -64,9 +64,9 @@ def test_restart_resumes_without_loss_or_doubling(spark, initial, tmp_path):
     half = len(rows) // 2
     _write_landings(spark, rows[:half], str(landing / "first"), groups=2)
     first = LandingStream(run)
-    first.run(read_landings(spark, str(landing / "*"), max_files_per_trigger=1)).awaitTermination()
+    first.run(read_landings(spark, str(landing), max_files_per_trigger=1)).awaitTermination()
     _write_landings(spark, rows[half:], str(landing / "second"), groups=3)
-    out = stream_ingest(initial, read_landings(spark, str(landing / "*"), max_files_per_trigger=1), run)
+    out = stream_ingest(initial, read_landings(spark, str(landing), max_files_per_trigger=1), run)
     assert sorted(out.collect()) == _expected(spark, initial, rows)
 
 
