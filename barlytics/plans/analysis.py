@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlytics.functions import formats as fmt
 from barlytics.operators import crossover, features, folds, metrics, results, series, walkforward
 from barlytics.plans.bars import BENCHMARK
 from barlytics.plans.models import model_summary
@@ -254,3 +255,65 @@ def growth_comparison_job(spark: SparkSession, base: str) -> DataFrame:
 def risk_comparison_job(spark: SparkSession, base: str) -> DataFrame:
     """Risk-chart data for the requested stocks."""
     return risk_comparison(read_prices(spark, base), read_watchlist(spark, base))
+
+
+# Labels of the report's per-stock lines, in printed order.
+REPORT_LABELS = (
+    "Total Return (5y):      ",
+    "Avg Daily Return:       ",
+    "Daily Volatility:       ",
+    "Sharpe Ratio (ann.):    ",
+    "Max Drawdown:           ",
+    "Beats benchmark return: ",
+    "Beats benchmark Sharpe: ",
+    "",
+    "Backtest window: ",
+    "  Buy and hold:         ",
+    "  MA crossover:         ",
+    "  Random forest:        ",
+    "  Logistic regression:  ",
+    "  Actual up days:       ",
+)
+
+
+def report_lines(summary: DataFrame) -> DataFrame:
+    """The report's text, one row per stock and line, from summary rows.
+
+    Backtest lines need a crossover window and model lines need model
+    results; lines without their inputs are left out, as the report leaves
+    out a stock's model lines when no model ran for it.
+    """
+    col = F.col
+    has_models = "lr_return" in summary.columns
+    window = col("n_days").isNotNull()
+    texts = [
+        fmt.percent_points(col("total_return")),
+        fmt.percent_points(col("avg_daily_return")),
+        fmt.percent_points(col("volatility")),
+        fmt.fixed(col("sharpe_ratio"), 2),
+        fmt.percent_points(col("max_drawdown")),
+        fmt.flag(col("beats_benchmark_return")),
+        fmt.flag(col("beats_benchmark_sharpe")),
+        F.lit(""),
+        F.when(window, F.concat(col("n_days").cast("string"), F.lit(" days from "), F.date_format("start_date", "yyyy-MM-dd"))),
+        F.when(window, fmt.multiple(col("buy_and_hold"))),
+        F.when(window, F.concat(fmt.multiple(col("ma_crossover")), F.lit("  (in market "), fmt.fraction_percent(col("exposure")), F.lit(")"))),
+    ]
+    if has_models:
+        modelled = col("ml_n_days").isNotNull()
+        texts += [
+            F.when(modelled, F.concat(fmt.multiple(col("rf_return")), F.lit("  (in market "), fmt.fraction_percent(col("rf_exposure")), F.lit(")"))),
+            F.when(modelled, F.concat(fmt.multiple(col("lr_return")), F.lit("  (in market "), fmt.fraction_percent(col("lr_exposure")), F.lit(")"))),
+            F.when(modelled, fmt.fraction_percent(col("base_rate"))),
+        ]
+    entries = [
+        F.struct(F.lit(i + 1).alias("line_no"), F.concat(F.lit(REPORT_LABELS[i]), text).alias("text"))
+        for i, text in enumerate(texts)
+    ]
+    lines = summary.select(TICKER, F.inline(F.array(*entries)))
+    return lines.where(F.col("text").isNotNull()).select(TICKER, F.col("line_no").cast("int"), "text")
+
+
+def report_lines_job(spark: SparkSession, base: str) -> DataFrame:
+    """The report's text lines for the requested stocks over the stored prices."""
+    return report_lines(summary_report_job(spark, base))
