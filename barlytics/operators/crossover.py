@@ -10,7 +10,7 @@ the bar before it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlytics.functions.columns import (
@@ -66,52 +66,65 @@ def evaluation_window(backtest: DataFrame, start_date=None) -> DataFrame:
     return rows
 
 
-def summarize_window(window_rows: DataFrame) -> DataFrame:
-    """One row per ticker: strategy and buy-and-hold multiples, strict win, exposure, days, start.
+def window_columns(in_window: Column) -> list[Column]:
+    """Aggregates of the strategy summary over the rows where ``in_window`` holds.
 
     Multiples skip NULL returns; exposure is the mean signal, including the
-    last one, which is never traded.
+    last one, which is never traded. Rows outside the window contribute
+    nothing, so the summary can share one grouped pass with other per-ticker
+    aggregates.
     """
-    summary = window_rows.groupBy(TICKER).agg(
-        F.product(F.lit(1.0) + F.col("strategy_return")).alias("_strategy"),
-        F.product(F.lit(1.0) + F.col("daily_return")).alias("_buy_and_hold"),
-        F.avg("signal").alias("exposure"),
-        F.count(F.lit(1)).alias("n_days"),
-        F.min(DATE).alias("start_date"),
-    )
-    strategy = F.col("_strategy")
-    buy_and_hold = F.col("_buy_and_hold")
-    return summary.select(
-        TICKER,
-        strategy.alias("strategy"),
-        buy_and_hold.alias("buy_and_hold"),
-        strictly_greater(strategy, buy_and_hold).alias("beats"),
-        "exposure",
-        "n_days",
-        "start_date",
-    )
+    w = in_window
+    return [
+        F.product(F.when(w, F.lit(1.0) + F.col("strategy_return"))).alias("strategy"),
+        F.product(F.when(w, F.lit(1.0) + F.col("daily_return"))).alias("buy_and_hold"),
+        F.avg(F.when(w, F.col("signal"))).alias("exposure"),
+        F.count(F.when(w, F.lit(1))).alias("n_days"),
+        F.min(F.when(w, F.col(DATE))).alias("start_date"),
+    ]
+
+
+SUMMARY_COLUMNS = ("strategy", "buy_and_hold", "beats", "exposure", "n_days", "start_date")
+
+
+def with_beats(summary: DataFrame) -> DataFrame:
+    """Add the strict win flag after ``window_columns``; false when either multiple is NULL."""
+    return summary.withColumn("beats", strictly_greater("strategy", "buy_and_hold"))
+
+
+def summarize_window(bars: DataFrame, in_window: Column) -> DataFrame:
+    """One row per ticker with a non-empty window: multiples, win flag, exposure, days, start."""
+    summary = bars.groupBy(TICKER).agg(*window_columns(in_window)).where(F.col("n_days") > 0)
+    return with_beats(summary).select(TICKER, *SUMMARY_COLUMNS)
+
+
+def in_evaluation_window(start: Column | None = None) -> Column:
+    """After the slow-mean warm-up and, when ``start`` is not NULL, on or after it."""
+    warm = F.col("sma_200").isNotNull()
+    return warm if start is None else warm & (start.isNull() | (F.col(DATE) >= start))
 
 
 def strategy_summary(backtest: DataFrame, start_date=None) -> DataFrame:
     """Crossover against buy-and-hold over the post-warm-up window, optionally from a start date."""
-    return summarize_window(evaluation_window(backtest, start_date))
+    start = None if start_date is None else as_date(start_date)
+    return summarize_window(backtest, in_evaluation_window(start))
 
 
-def aligned_summary(backtest: DataFrame, starts: DataFrame) -> DataFrame:
-    """Crossover summary trimmed per ticker to its own start date; no trim where a ticker has none.
+def with_starts(backtest: DataFrame, starts: DataFrame) -> DataFrame:
+    """Attach each ticker's start date as ``_start`` (NULL where it has none).
 
-    ``starts`` holds at most one ``(ticker, start_date)`` row per ticker.
+    ``starts`` holds at most one row per ticker; both sides are partitioned by
+    ticker, so the join adds no shuffle of the bars.
     """
-    trimmed = (
-        evaluation_window(backtest)
-        .join(starts.select(TICKER, F.col("start_date").alias("_start")), TICKER, "left")
-        .where(F.col("_start").isNull() | (F.col(DATE) >= F.col("_start")))
-        .drop("_start")
-    )
-    return summarize_window(trimmed)
+    return backtest.join(starts.select(TICKER, F.col("start_date").alias("_start")), TICKER, "left")
+
+
+def aligned_summary(backtest: DataFrame, starts: DataFrame) -> DataFrame:
+    """Crossover summary trimmed per ticker to its own start date; no trim where a ticker has none."""
+    return summarize_window(with_starts(backtest, starts), in_evaluation_window(F.col("_start")))
 
 
 def exact_window_summary(backtest: DataFrame, window_dates: DataFrame) -> DataFrame:
     """Crossover summary over exactly the given ``(ticker, date)`` rows of each ticker."""
     rows = backtest.join(window_dates.select(TICKER, DATE), [TICKER, DATE], "left_semi")
-    return summarize_window(rows)
+    return summarize_window(rows, F.lit(True))

@@ -2,7 +2,8 @@
 
 The metrics are one grouped aggregate over the return series. Because the
 series' windows already hash-partition the bars by ticker, the aggregate
-reuses that partitioning and adds no exchange.
+reuses that partitioning and adds no exchange. The benchmark's figures enter
+as scalar subqueries, so comparing every ticker with it needs no join.
 """
 
 from __future__ import annotations
@@ -44,25 +45,25 @@ def ticker_metrics(bars: DataFrame, series: DataFrame | None = None) -> DataFram
     return series.groupBy(TICKER).agg(*metric_columns(series))
 
 
-def benchmark_comparison(metrics: DataFrame, benchmark: str) -> DataFrame:
-    """Each non-benchmark ticker's return and Sharpe against the benchmark's, with strict-win flags.
+def benchmark_values(metrics: DataFrame, benchmark: str) -> tuple:
+    """The benchmark's total return and Sharpe ratio from one scalar subquery (NULL if absent).
 
-    The benchmark row is attached with an equi-join on a benchmark key column;
-    it holds one row per benchmark ticker, so it is broadcast.
+    A scalar subquery is planned on its own, with the ticker filter pushed to
+    the scan, so it reads only the benchmark's bars and needs no join.
     """
-    bench = metrics.where(F.col(TICKER) == benchmark).select(
-        F.col(TICKER).alias("_benchmark"),
-        F.col("total_return").alias("benchmark_return"),
-        F.col("sharpe_ratio").alias("benchmark_sharpe"),
-    )
-    stocks = metrics.where(F.col(TICKER) != benchmark).withColumn("_benchmark", F.lit(benchmark))
-    joined = stocks.join(F.broadcast(bench), "_benchmark", "left")
-    return joined.select(
+    bench = metrics.where(F.col(TICKER) == benchmark).select(F.struct("total_return", "sharpe_ratio")).scalar()
+    return bench.getField("total_return"), bench.getField("sharpe_ratio")
+
+
+def benchmark_comparison(metrics: DataFrame, benchmark: str) -> DataFrame:
+    """Each non-benchmark ticker's return and Sharpe against the benchmark's, with strict-win flags."""
+    bench_return, bench_sharpe = benchmark_values(metrics, benchmark)
+    return metrics.where(F.col(TICKER) != benchmark).select(
         TICKER,
         F.col("total_return").alias("stock_return"),
         F.col("sharpe_ratio").alias("stock_sharpe"),
-        "benchmark_return",
-        "benchmark_sharpe",
-        strictly_greater("total_return", "benchmark_return").alias("beats_return"),
-        strictly_greater("sharpe_ratio", "benchmark_sharpe").alias("beats_sharpe"),
+        bench_return.alias("benchmark_return"),
+        bench_sharpe.alias("benchmark_sharpe"),
+        strictly_greater("total_return", bench_return).alias("beats_return"),
+        strictly_greater("sharpe_ratio", bench_sharpe).alias("beats_sharpe"),
     )

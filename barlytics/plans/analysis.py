@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.functions import formats as fmt
+from barlytics.functions.columns import strictly_greater
 from barlytics.operators import crossover, features, folds, metrics, results, series, walkforward
 from barlytics.plans.bars import BENCHMARK
 from barlytics.plans.models import model_summary
@@ -65,54 +66,51 @@ def bar_table(prices: DataFrame) -> DataFrame:
     return crossover.with_strategy(with_means.withColumn("signal", crossover.signal_column()))
 
 
-def analysed_bars(prices: DataFrame, stocks: DataFrame, benchmark: str) -> DataFrame:
-    """Bars of the requested stocks and of the benchmark."""
-    stock_bars = prices.join(stocks.where(F.col(TICKER) != benchmark), TICKER, "left_semi")
-    return stock_bars.unionByName(prices.where(F.col(TICKER) == benchmark))
+def stock_bars(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Bars of the distinct tickers requested with role 'stock', matched exactly."""
+    stocks = watchlist.where(F.col("role") == "stock").select(TICKER).distinct()
+    return prices.join(stocks, TICKER, "left_semi")
 
 
-def report_rows(stocks: DataFrame, bars: DataFrame, benchmark: str, windows: DataFrame) -> DataFrame:
-    """One row per stock: metrics, benchmark flags and the crossover window summary."""
-    measured = metrics.ticker_metrics(None, bars)
-    flags = metrics.benchmark_comparison(measured, benchmark).select(
-        TICKER,
-        F.col("beats_return").alias("beats_benchmark_return"),
-        F.col("beats_sharpe").alias("beats_benchmark_sharpe"),
-    )
-    crossover_cols = windows.select(
-        TICKER, "n_days", "start_date", "buy_and_hold", F.col("strategy").alias("ma_crossover"), "exposure"
-    )
-    report = (
-        stocks.join(measured, TICKER, "inner")
-        .join(flags, TICKER, "left")
-        .join(crossover_cols, TICKER, "left")
-    )
-    return report.select(
+def report_rows(bars: DataFrame, benchmark_bars: DataFrame, benchmark: str, in_window: F.Column) -> DataFrame:
+    """One row per stock in ``bars``: metrics, benchmark flags and the crossover window summary.
+
+    Metrics and the window summary are one grouped pass over the stocks'
+    bars, which reuses the windows' partitioning by ticker. The benchmark's
+    return and Sharpe come from ``benchmark_bars`` as scalar subqueries.
+    """
+    per_ticker = bars.groupBy(TICKER).agg(*metrics.metric_columns(bars), *crossover.window_columns(in_window))
+    bench_return, bench_sharpe = metrics.benchmark_values(metrics.ticker_metrics(None, benchmark_bars), benchmark)
+    is_stock = F.col(TICKER) != benchmark
+    has_window = F.col("n_days") > 0
+    return per_ticker.select(
         *REPORT_COLUMNS[:6],
-        F.coalesce("beats_benchmark_return", F.lit(False)).alias("beats_benchmark_return"),
-        F.coalesce("beats_benchmark_sharpe", F.lit(False)).alias("beats_benchmark_sharpe"),
-        *REPORT_COLUMNS[8:],
+        (is_stock & strictly_greater("total_return", bench_return)).alias("beats_benchmark_return"),
+        (is_stock & strictly_greater("sharpe_ratio", bench_sharpe)).alias("beats_benchmark_sharpe"),
+        F.when(has_window, F.col("n_days")).alias("n_days"),
+        F.when(has_window, F.col("start_date")).alias("start_date"),
+        F.when(has_window, F.col("buy_and_hold")).alias("buy_and_hold"),
+        F.when(has_window, F.col("strategy")).alias("ma_crossover"),
+        F.when(has_window, F.col("exposure")).alias("exposure"),
     )
 
 
 def summary_report(prices: DataFrame, watchlist: DataFrame, benchmark: str = BENCHMARK) -> DataFrame:
     """The report's rows for every requested stock, with no start date trimming the crossover."""
-    stocks = universe.requested_stocks(watchlist, prices)
-    bars = bar_table(analysed_bars(prices, stocks, benchmark))
-    return report_rows(stocks, bars, benchmark, crossover.strategy_summary(bars))
+    bars = bar_table(stock_bars(prices, watchlist))
+    benchmark_bars = bar_table(prices.where(F.col(TICKER) == benchmark))
+    return report_rows(bars, benchmark_bars, benchmark, crossover.in_evaluation_window())
 
 
 def growth_comparison(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Each requested stock's growth multiple by date, in long form."""
-    stocks = universe.requested_stocks(watchlist, prices)
-    stock_bars = prices.join(stocks, TICKER, "left_semi")
-    return series.with_cumulative(series.with_daily_return(stock_bars)).select(TICKER, "date", "cumulative")
+    bars = stock_bars(prices, watchlist)
+    return series.with_cumulative(series.with_daily_return(bars)).select(TICKER, "date", "cumulative")
 
 
 def risk_comparison(prices: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Volatility and max drawdown per requested stock, one row per metric."""
-    stocks = universe.requested_stocks(watchlist, prices)
-    measured = metrics.ticker_metrics(prices.join(stocks, TICKER, "left_semi"))
+    measured = metrics.ticker_metrics(stock_bars(prices, watchlist))
     return measured.unpivot(TICKER, ["volatility", "max_drawdown"], "metric", "value")
 
 
@@ -162,23 +160,21 @@ def run_analysis(
     """
     spark = prices.sparkSession
     refreshed = refresh_prices(prices, watchlist, vendor_bars, as_of, run.prices)
-    stocks = universe.requested_stocks(watchlist, refreshed)
-    bars = bar_table(analysed_bars(refreshed, stocks, benchmark)).persist(StorageLevel.MEMORY_AND_DISK)
-    stock_only = stocks.where(F.col(TICKER) != benchmark)
+    bars = bar_table(stock_bars(refreshed, watchlist)).persist(StorageLevel.MEMORY_AND_DISK)
+    benchmark_bars = bar_table(refreshed.where(F.col(TICKER) == benchmark))
 
     model_rows = None
     if with_models:
-        fold_rows = folds.walk_forward_folds(
-            features.feature_table(bars.join(stock_only, TICKER, "left_semi"))
-        )
+        fold_rows = folds.walk_forward_folds(features.feature_table(bars.where(F.col(TICKER) != benchmark)))
         predictions_path = write_version(walkforward.walk_forward_predictions(fold_rows), run.predictions)
         predictions = _read(spark, predictions_path)
         model_rows = model_summary(fold_rows, predictions)
-        windows = crossover.aligned_summary(bars, folds.ml_start_dates(fold_rows))
+        window_bars = crossover.with_starts(bars, folds.ml_start_dates(fold_rows))
+        in_window = crossover.in_evaluation_window(F.col("_start"))
     else:
-        windows = crossover.strategy_summary(bars)
+        window_bars, in_window = bars, crossover.in_evaluation_window()
 
-    report = report_rows(stocks, bars, benchmark, windows)
+    report = report_rows(window_bars, benchmark_bars, benchmark, in_window)
     if model_rows is not None:
         ml = model_rows.select(
             TICKER,
