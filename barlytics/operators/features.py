@@ -79,15 +79,20 @@ def with_features(series: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(series: DataFrame) -> DataFrame:
-    """Usable model rows: not a ticker's last bar and every input and feature non-NULL.
+def usable_row(bars: DataFrame) -> F.Column:
+    """True on bars that are not their ticker's last and have every input and feature.
 
     The check covers open, high, low, close and volume too, so a bar with a
-    missing open is dropped although no feature reads it.
+    missing open is not usable although no feature reads it.
     """
-    rows = with_features(series)
     required = ["open", "high", "low", "close", "volume", "daily_return", *FEATURES]
     complete = F.col("_has_next")
     for c in required:
         complete = complete & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
-    return rows.where(complete).select(TICKER, DATE, "daily_return", *FEATURES, "target")
+    return complete
+
+
+def feature_table(series: DataFrame) -> DataFrame:
+    """Usable model rows: six features and the label, computed on the full series first."""
+    rows = with_features(series)
+    return rows.where(usable_row(rows)).select(TICKER, DATE, "daily_return", *FEATURES, "target")

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barlytics.functions.columns import running
 from barlytics.operators import crossover, features, folds, metrics, series
 from barlytics.schemas import DATE, TICKER
 from barlytics.sources.tables import read_prices
@@ -185,10 +186,25 @@ def fold_table_from(prices: DataFrame) -> DataFrame:
     return folds.walk_forward_folds(features.feature_table(series.with_daily_return(prices)))
 
 
+def marked_backtest(prices: DataFrame) -> DataFrame:
+    """The crossover table with features, and ``_row_idx`` on usable feature rows.
+
+    ``_row_idx`` is a running count of usable rows, the same numbering as the
+    fold table's, so walk-forward windows can be marked on the full history
+    in the same windowed pass, with no second pipeline and no join.
+    """
+    bars = features.with_features(crossover.crossover_backtest(prices))
+    usable = features.usable_row(bars)
+    count = F.sum(F.when(usable, 1)).over(running()) - 1
+    return bars.withColumn("_row_idx", F.when(usable, count))
+
+
 def aligned_backtest_from(prices: DataFrame) -> DataFrame:
     """Crossover summary of ``prices`` trimmed per ticker to its walk-forward start date."""
-    bt = crossover.crossover_backtest(prices)
-    return crossover.aligned_summary(bt, folds.ml_start_dates(fold_table_from(prices)))
+    bars = marked_backtest(prices)
+    first_predicted = F.min(F.when(F.col("_row_idx") >= folds.INITIAL_TRAIN, F.col(DATE))).over(Window.partitionBy(TICKER))
+    bars = bars.withColumn("_start", first_predicted)
+    return crossover.summarize_window(bars, crossover.in_evaluation_window(F.col("_start")))
 
 
 def aligned_backtest(spark: SparkSession, base: str) -> DataFrame:
@@ -197,7 +213,10 @@ def aligned_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def aligned_backtest_exact(spark: SparkSession, base: str) -> DataFrame:
-    """Crossover summary over exactly the days on which a lagged model signal trades."""
-    prices = _prices(spark, base)
-    window = fold_table_from(prices).where(F.col("row_idx") >= folds.INITIAL_TRAIN + 1)
-    return crossover.exact_window_summary(crossover.crossover_backtest(prices), window)
+    """Crossover summary over exactly the days on which a lagged model signal trades.
+
+    Those are the predicted rows after the first: usable feature rows from
+    row ``initial_train + 1`` on.
+    """
+    bars = marked_backtest(_prices(spark, base))
+    return crossover.summarize_window(bars, F.col("_row_idx") >= folds.INITIAL_TRAIN + 1)

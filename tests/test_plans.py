@@ -42,3 +42,25 @@ def test_ticker_filter_reaches_the_scan(spark, sf001):
 def test_report_joins_broadcast_small_sides(spark, sf001):
     plan = _plan(analysis.summary_report_job(spark, sf001))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+@pytest.mark.parametrize("job", ["aligned_backtest", "aligned_backtest_exact", "benchmark_comparison"])
+def test_window_trims_and_benchmark_reuse_one_pass(spark, sf001, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(getattr(bars, job)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The benchmark's figures come from a scalar subquery over its own bars.
+    assert _exchanges(plan) <= 2, plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_report_is_one_pass_over_the_stocks(spark, sf001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(analysis.summary_report_job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("Exchange hashpartitioning(ticker") == 3, plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
