@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from barlytics.operators import audit, crossover, metrics, results
 from barlytics.operators.series import return_series
 from barlytics.plans.bars import BENCHMARK
+from barlytics.plans.refresh import refresh_decisions as decide_refresh
 from barlytics.plans.refresh import refresh_prices as refresh_store
 from barlytics.schemas import DATE, METRICS_KEY, PRICE_KEY, RESULTS_KEY, RUN_DATE, TICKER
 from barlytics.session import run_folder
@@ -57,6 +58,11 @@ def refresh_prices(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> D
     )
 
 
+def refresh_decisions(spark: SparkSession, base: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per requested ticker, whether a refresh at ``as_of`` keeps the stored copy or ingests, and why."""
+    return decide_refresh(read_watchlist(spark, base), read_prices(spark, base), read_vendor_bars(spark, base), as_of)
+
+
 def batch_landing_audit(spark: SparkSession, base: str) -> DataFrame:
     """Each logged download checked against the rows that landed."""
     return audit.batch_landing_audit(read_fetch_log(spark, base), read_vendor_bars(spark, base))

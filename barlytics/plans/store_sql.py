@@ -51,6 +51,20 @@ UNION ALL
 SELECT p.* FROM price_store p ANTI JOIN batch USING (ticker, date)
 """
 
+REFRESH_DECISIONS_SQL = f"""
+WITH {_REQUESTED}, {_COVERAGE},
+days AS (
+  SELECT ticker, count(DISTINCT CAST("Date" AS DATE)) AS d FROM vendor_bars
+  SEMI JOIN (SELECT ticker FROM status WHERE NOT fresh) s USING (ticker) GROUP BY ticker
+)
+SELECT s.ticker, s.n_rows, s.latest_date, s.fresh,
+  CASE WHEN s.fresh THEN 'stored' ELSE 'landed' END AS source,
+  CASE WHEN s.fresh THEN NULL WHEN s.n_rows = 0 THEN 'no stored bars'
+       WHEN s.n_rows < 200 THEN 'too few stored bars' ELSE 'newest stored bar too old' END AS reason,
+  CASE WHEN s.fresh THEN 0 ELSE coalesce(d.d, 0) END AS landed_days
+FROM status s LEFT JOIN days d USING (ticker)
+"""
+
 BATCH_LANDING_AUDIT_SQL = """
 SELECT f.batch_id, f.ticker, f.status, f.n_rows,
   coalesce(v.landed, 0) AS landed_rows,

@@ -5,7 +5,7 @@ import pytest
 from barlytics.plans import store, store_sql
 
 JOBS = [
-    "ingest_vendor_bars", "upsert_prices", "refresh_prices", "batch_landing_audit", "validate_keys",
+    "ingest_vendor_bars", "upsert_prices", "refresh_prices", "refresh_decisions", "batch_landing_audit", "validate_keys",
     "resolve_universe", "load_prices", "trailing_period", "price_row_count", "latest_stored_date",
     "freshness", "latest_run_per_ticker", "latest_run_global", "strategy_leaderboard",
     "strategy_averages", "window_consistency", "upsert_metrics", "upsert_results",
