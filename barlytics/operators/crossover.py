@@ -122,9 +122,3 @@ def with_starts(backtest: DataFrame, starts: DataFrame) -> DataFrame:
 def aligned_summary(backtest: DataFrame, starts: DataFrame) -> DataFrame:
     """Crossover summary trimmed per ticker to its own start date; no trim where a ticker has none."""
     return summarize_window(with_starts(backtest, starts), in_evaluation_window(F.col("_start")))
-
-
-def exact_window_summary(backtest: DataFrame, window_dates: DataFrame) -> DataFrame:
-    """Crossover summary over exactly the given ``(ticker, date)`` rows of each ticker."""
-    rows = backtest.join(window_dates.select(TICKER, DATE), [TICKER, DATE], "left_semi")
-    return summarize_window(rows, F.lit(True))

@@ -32,11 +32,6 @@ def walk_forward_folds(features: DataFrame, initial_train: int = INITIAL_TRAIN,
     return numbered.withColumn("fold", fold)
 
 
-def with_ticker_rows(folds: DataFrame) -> DataFrame:
-    """Add n_feature_rows, the ticker's number of feature rows."""
-    return folds.withColumn("n_feature_rows", F.count(F.lit(1)).over(Window.partitionBy(TICKER)))
-
-
 def eligible_tickers(folds: DataFrame, initial_train: int = INITIAL_TRAIN) -> DataFrame:
     """Tickers with more than ``initial_train`` feature rows, with that count."""
     counts = folds.groupBy(TICKER).agg(F.count(F.lit(1)).alias("n_feature_rows"))

@@ -94,3 +94,11 @@ def test_stacked_results_keep_other_strategies(spark, two_runs, tmp_path):
     assert set(a_feb) == {"buy_and_hold", "ma_crossover", "random_forest"}
     assert a_feb["buy_and_hold"]["cumulative_return"] == 1.4 and a_feb["buy_and_hold"]["pct_days_in_market"] == 1.0
     assert a_feb["random_forest"]["cumulative_return"] == 1.6
+
+
+def test_read_latest_takes_the_newest_complete_version(spark, tmp_path):
+    root = str(tmp_path / "t")
+    store.write_version(_prices(spark, [_row(date(2024, 1, 1), 1.0)]), root)
+    store.write_version(_prices(spark, [_row(date(2024, 1, 1), 2.0)]), root)
+    (tmp_path / "t" / "version=000003").mkdir()
+    assert [r["close"] for r in store.read_latest(spark, root, schemas.PRICES).collect()] == [2.0]
