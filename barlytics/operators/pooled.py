@@ -3,7 +3,7 @@
 Where one model serves every ticker, the training table is large and MLlib
 fits it as a distributed job. Features are z-scored with the training rows'
 mean and population deviation (a deviation of 0 becomes 1), computed as one
-aggregate row that is broadcast to both sides. The logistic objective is the
+aggregate row that both sides read through a scalar subquery. The logistic objective is the
 summed log-loss plus half the squared weights, which MLlib states as its mean
 log-loss with ``regParam = 1 / n``, unstandardised. The forest takes 2 of the
 6 features per split (``"sqrt"`` would round up to 3).
@@ -23,11 +23,17 @@ from barlytics.schemas import DATE, FEATURES, TICKER
 
 
 def _scaled(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    joined = rows.withColumn("_k", F.lit(0)).join(F.broadcast(stats.withColumn("_k", F.lit(0))), "_k").drop("_k")
-    out = joined
+    """z-scored features as one vector column; ``stats`` is the one-row training aggregate.
+
+    The statistics enter as one scalar subquery, so no row of ``rows`` is
+    joined to anything.
+    """
+    s = stats.select(F.struct(*stats.columns)).scalar()
+    out = rows
     for x in FEATURES:
-        sd = F.when(F.col(f"_s_{x}") == 0, F.lit(1.0)).otherwise(F.col(f"_s_{x}"))
-        out = out.withColumn(f"z_{x}", ratio(F.col(x) - F.col(f"_m_{x}"), sd))
+        sd = s.getField(f"_s_{x}")
+        sd = F.when(sd == 0, F.lit(1.0)).otherwise(sd)
+        out = out.withColumn(f"z_{x}", ratio(F.col(x) - s.getField(f"_m_{x}"), sd))
     return VectorAssembler(inputCols=[f"z_{x}" for x in FEATURES], outputCol="features").transform(out)
 
 
