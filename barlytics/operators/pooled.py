@@ -37,8 +37,12 @@ def _scaled(rows: DataFrame, stats: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=[f"z_{x}" for x in FEATURES], outputCol="features").transform(out)
 
 
-def fit_and_score(features: DataFrame, split_date: date, seed: int = 42, n_trees: int = 100, max_depth: int = 3) -> DataFrame:
-    """Fit on feature rows dated before ``split_date``; score the rows on or after it."""
+def fit_and_score(features: DataFrame, split_date: date, seed: int = 42, n_trees: int = 100, max_depth: int = 3, max_bins: int = 4096) -> DataFrame:
+    """Fit on feature rows dated before ``split_date``; score the rows on or after it.
+
+    The forest is fitted on all executors at once, which needs binned features:
+    it tries up to ``max_bins`` - 1 thresholds per feature.
+    """
     split = as_date(split_date)
     train = features.where(F.col(DATE) < split)
     score = features.where(F.col(DATE) >= split)
@@ -53,7 +57,7 @@ def fit_and_score(features: DataFrame, split_date: date, seed: int = 42, n_trees
         regParam=1.0 / max(n_train, 1), elasticNetParam=0.0, standardization=False, fitIntercept=True, maxIter=1000, tol=1e-12
     ).fit(train_v)
     forest = RandomForestClassifier(
-        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="2", impurity="gini", seed=seed, subsamplingRate=1.0, bootstrap=True
+        numTrees=n_trees, maxDepth=max_depth, featureSubsetStrategy="2", maxBins=max_bins, impurity="gini", seed=seed, subsamplingRate=1.0, bootstrap=True
     ).fit(train_v)
     scored = logistic.transform(score_v).select(TICKER, DATE, "features", F.col("prediction").cast("int").alias("lr_signal"))
     scored = forest.transform(scored).select(TICKER, DATE, "lr_signal", F.col("prediction").cast("int").alias("rf_signal"))

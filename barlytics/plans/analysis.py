@@ -26,7 +26,7 @@ from barlytics.functions import formats as fmt
 from barlytics.functions.columns import strictly_greater
 from barlytics.operators import crossover, features, folds, metrics, results, series, walkforward
 from barlytics.plans.bars import BENCHMARK
-from barlytics.plans.models import model_summary
+from barlytics.plans.models import BACKTEST_INPUTS, model_summary
 from barlytics.plans.refresh import refresh_prices
 from barlytics.plans.store import AS_OF, RUN_DATE_DEFAULT, metric_rows
 from barlytics.schemas import (
@@ -38,7 +38,7 @@ from barlytics.schemas import (
 )
 from barlytics.session import run_folder
 from barlytics.sources import universe
-from barlytics.sources.store import upsert, write_version
+from barlytics.sources.store import read_latest, upsert, write_version
 from barlytics.sources.tables import read_metrics, read_prices, read_results, read_vendor_bars, read_watchlist
 
 REPORT_COLUMNS = (
@@ -166,9 +166,9 @@ def run_analysis(
     model_rows = None
     if with_models:
         fold_rows = folds.walk_forward_folds(features.feature_table(bars.where(F.col(TICKER) != benchmark)))
-        predictions_path = write_version(walkforward.walk_forward_predictions(fold_rows), run.predictions)
+        predictions_path = write_version(walkforward.walk_forward_predictions(fold_rows, carry=BACKTEST_INPUTS), run.predictions)
         predictions = _read(spark, predictions_path)
-        model_rows = model_summary(fold_rows, predictions)
+        model_rows = model_summary(predictions)
         window_bars = crossover.with_starts(bars, folds.ml_start_dates(fold_rows))
         in_window = crossover.in_evaluation_window(F.col("_start"))
     else:
@@ -218,15 +218,15 @@ def run_analysis(
     return summary
 
 
-def full_analysis(spark: SparkSession, base: str, with_models: bool = True, as_of: datetime = AS_OF, run_date: date = RUN_DATE_DEFAULT) -> DataFrame:
-    """The whole run over the tables in ``base``, writing under a new run folder."""
+def full_analysis(spark: SparkSession, base: str, with_models: bool = True, as_of: datetime = AS_OF, run_date: date = RUN_DATE_DEFAULT, run: AnalysisRun | None = None) -> DataFrame:
+    """The whole run over the tables in ``base``, writing under ``run`` or a new run folder."""
     return run_analysis(
         read_prices(spark, base),
         read_watchlist(spark, base),
         read_vendor_bars(spark, base),
         read_metrics(spark, base),
         read_results(spark, base),
-        AnalysisRun.under(run_folder(spark, "analysis")),
+        run or AnalysisRun.under(run_folder(spark, "analysis")),
         as_of,
         run_date,
         with_models,
@@ -253,63 +253,71 @@ def risk_comparison_job(spark: SparkSession, base: str) -> DataFrame:
     return risk_comparison(read_prices(spark, base), read_watchlist(spark, base))
 
 
-# Labels of the report's per-stock lines, in printed order.
-REPORT_LABELS = (
-    "Total Return (5y):      ",
-    "Avg Daily Return:       ",
-    "Daily Volatility:       ",
-    "Sharpe Ratio (ann.):    ",
-    "Max Drawdown:           ",
-    "Beats benchmark return: ",
-    "Beats benchmark Sharpe: ",
-    "",
-    "Backtest window: ",
-    "  Buy and hold:         ",
-    "  MA crossover:         ",
-    "  Random forest:        ",
-    "  Logistic regression:  ",
-    "  Actual up days:       ",
-)
+def run_readback(spark: SparkSession, base: str, with_models: bool = True) -> DataFrame:
+    """Run the whole job, then rank and average the results that it has stored."""
+    run = AnalysisRun.under(run_folder(spark, "analysis"))
+    full_analysis(spark, base, with_models, run=run)
+    return results.run_readback(read_latest(spark, run.results, read_results(spark, base).schema), RUN_DATE_DEFAULT)
+
 
+def stored_periods(prices: DataFrame) -> DataFrame:
+    """First and last bar date of every ticker."""
+    return prices.groupBy(TICKER).agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
-def report_lines(summary: DataFrame) -> DataFrame:
-    """The report's text, one row per stock and line, from summary rows.
 
-    Backtest lines need a crossover window and model lines need model
-    results; lines without their inputs are left out, as the report leaves
-    out a stock's model lines when no model ran for it.
+def report_text(summary: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each stock's report as three texts of several lines: measures, backtest and models.
+
+    ``backtest`` is NULL without a crossover window, and ``models`` without model
+    results. The total return names the period that it covers.
     """
     col = F.col
-    has_models = "lr_return" in summary.columns
-    window = col("n_days").isNotNull()
-    texts = [
-        fmt.percent_points(col("total_return")),
-        fmt.percent_points(col("avg_daily_return")),
-        fmt.percent_points(col("volatility")),
-        fmt.fixed(col("sharpe_ratio"), 2),
-        fmt.percent_points(col("max_drawdown")),
-        fmt.flag(col("beats_benchmark_return")),
-        fmt.flag(col("beats_benchmark_sharpe")),
-        F.lit(""),
-        F.when(window, F.concat(col("n_days").cast("string"), F.lit(" days from "), F.date_format("start_date", "yyyy-MM-dd"))),
-        F.when(window, fmt.multiple(col("buy_and_hold"))),
-        F.when(window, F.concat(fmt.multiple(col("ma_crossover")), F.lit("  (in market "), fmt.fraction_percent(col("exposure")), F.lit(")"))),
-    ]
-    if has_models:
-        modelled = col("ml_n_days").isNotNull()
-        texts += [
-            F.when(modelled, F.concat(fmt.multiple(col("rf_return")), F.lit("  (in market "), fmt.fraction_percent(col("rf_exposure")), F.lit(")"))),
-            F.when(modelled, F.concat(fmt.multiple(col("lr_return")), F.lit("  (in market "), fmt.fraction_percent(col("lr_exposure")), F.lit(")"))),
-            F.when(modelled, fmt.fraction_percent(col("base_rate"))),
+    day = lambda c: F.date_format(c, "yyyy-MM-dd")
+    in_market = lambda value, share: F.concat(fmt.multiple(col(value)), F.lit(" (in market "), fmt.fraction_percent(col(share)), F.lit(")"))
+    period = F.concat(F.lit("Total Return ("), day("first_date"), F.lit(" to "), day("last_date"), F.lit("): "))
+    sections = {
+        "measures": [
+            F.concat(period, fmt.percent_points(col("total_return"))),
+            F.concat(F.lit("Avg Daily Return: "), fmt.percent_points(col("avg_daily_return"))),
+            F.concat(F.lit("Daily Volatility: "), fmt.percent_points(col("volatility"))),
+            F.concat(F.lit("Sharpe Ratio (ann.): "), fmt.fixed(col("sharpe_ratio"), 2)),
+            F.concat(F.lit("Max Drawdown: "), fmt.percent_points(col("max_drawdown"))),
+            F.concat(F.lit("Beats benchmark return: "), fmt.flag(col("beats_benchmark_return"))),
+            F.concat(F.lit("Beats benchmark Sharpe: "), fmt.flag(col("beats_benchmark_sharpe"))),
+        ],
+        "backtest": [
+            F.concat(F.lit("Backtest window: "), col("n_days").cast("string"), F.lit(" days from "), day("start_date")),
+            F.concat(F.lit("Buy and hold: "), fmt.multiple(col("buy_and_hold"))),
+            F.concat(F.lit("MA crossover: "), in_market("ma_crossover", "exposure")),
+        ],
+        "models": [],
+    }
+    if "ml_n_days" in summary.columns:
+        sections["models"] = [
+            F.concat(F.lit("Random forest: "), in_market("rf_return", "rf_exposure")),
+            F.concat(F.lit("Logistic regression: "), in_market("lr_return", "lr_exposure")),
+            F.concat(F.lit("Actual up days: "), fmt.fraction_percent(col("base_rate"))),
         ]
-    entries = [
-        F.struct(F.lit(i + 1).alias("line_no"), F.concat(F.lit(REPORT_LABELS[i]), text).alias("text"))
-        for i, text in enumerate(texts)
-    ]
-    lines = summary.select(TICKER, F.inline(F.array(*entries)))
-    return lines.where(F.col("text").isNotNull()).select(TICKER, F.col("line_no").cast("int"), "text")
+    text = {name: F.concat_ws("\n", *lines) if lines else F.lit(None).cast("string") for name, lines in sections.items()}
+    text["backtest"] = F.when(col("n_days").isNotNull(), text["backtest"])
+    if sections["models"]:
+        text["models"] = F.when(col("ml_n_days").isNotNull(), text["models"])
+    return summary.join(periods, TICKER, "left").select(TICKER, *[text[name].alias(name) for name in sections])
+
+
+def report_lines(texts: DataFrame) -> DataFrame:
+    """The report's texts as one row per stock and line, numbered from 1."""
+    lines = F.split(F.concat_ws("\n", "measures", "backtest", "models"), "\n")
+    return texts.select(TICKER, F.posexplode(lines).alias("line_no", "text")).withColumn("line_no", F.col("line_no") + 1)
 
 
 def report_lines_job(spark: SparkSession, base: str) -> DataFrame:
     """The report's text lines for the requested stocks over the stored prices."""
-    return report_lines(summary_report_job(spark, base))
+    return report_lines(report_text(summary_report_job(spark, base), stored_periods(read_prices(spark, base))))
+
+
+def full_report(spark: SparkSession, base: str) -> DataFrame:
+    """Run the whole job with models, and write each stock's report from its results."""
+    run = AnalysisRun.under(run_folder(spark, "analysis"))
+    summary = full_analysis(spark, base, run=run)
+    return report_text(summary, stored_periods(read_latest(spark, run.prices, read_prices(spark, base).schema)))

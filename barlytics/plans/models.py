@@ -12,6 +12,7 @@ from barlytics.plans.bars import feature_table, walk_forward_fold_table
 from barlytics.schemas import DATE, TICKER
 
 MODEL_SIGNALS = {"lr": "lr_signal", "rf": "rf_signal"}
+BACKTEST_INPUTS = ("daily_return", "target")
 
 
 def logistic_signal(spark: SparkSession, base: str) -> DataFrame:
@@ -31,10 +32,9 @@ def walk_forward_predictions(spark: SparkSession, base: str) -> DataFrame:
     return walkforward.walk_forward_predictions(walk_forward_fold_table(spark, base))
 
 
-def model_summary(fold_rows: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per ticker summary of both model signals over the predicted rows."""
-    attached = signals.attach_predictions(fold_rows, predictions, tuple(MODEL_SIGNALS.values()))
-    backtest = signals.signal_backtest(attached, MODEL_SIGNALS)
+def model_summary(predictions: DataFrame) -> DataFrame:
+    """Per ticker summary of both model signals; predictions carry BACKTEST_INPUTS."""
+    backtest = signals.signal_backtest(predictions, MODEL_SIGNALS)
     summary = signals.signal_summary(backtest, MODEL_SIGNALS, count_prefix="lr")
     return summary.select(
         TICKER,
@@ -52,7 +52,7 @@ def model_summary(fold_rows: DataFrame, predictions: DataFrame) -> DataFrame:
 def walk_forward_ml_run(spark: SparkSession, base: str) -> DataFrame:
     """Out-of-sample multiples and exposures of both classifiers against buy-and-hold."""
     fold_rows = walk_forward_fold_table(spark, base)
-    return model_summary(fold_rows, walkforward.walk_forward_predictions(fold_rows))
+    return model_summary(walkforward.walk_forward_predictions(fold_rows, carry=BACKTEST_INPUTS))
 
 
 def fit_and_score(spark: SparkSession, base: str, split_date: date = date(2025, 1, 1)) -> DataFrame:

@@ -115,10 +115,17 @@ def _requested(spark: SparkSession, base: str) -> DataFrame:
     return universe.requested_tickers(read_watchlist(spark, base))
 
 
-def load_prices(spark: SparkSession, base: str, start_date: date = date(2025, 1, 1)) -> DataFrame:
-    """Requested tickers' bars from ``start_date`` on, with return and growth of the loaded rows."""
+def load_prices(spark: SparkSession, base: str, start_date: date | None = date(2025, 1, 1)) -> DataFrame:
+    """Requested tickers' bars from ``start_date`` on (None: all), with return and growth of the loaded rows."""
     rows = read_prices(spark, base).join(_requested(spark, base), TICKER, "left_semi")
-    rows = rows.where(F.col(DATE) >= F.lit(start_date.isoformat()).cast("date"))
+    if start_date is not None:
+        rows = rows.where(F.col(DATE) >= F.lit(start_date.isoformat()).cast("date"))
+    return return_series(rows).drop("drawdown")
+
+
+def fetch_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Requested tickers' whole history after a refresh, with return and growth."""
+    rows = refresh_prices(spark, base).join(_requested(spark, base), TICKER, "left_semi")
     return return_series(rows).drop("drawdown")
 
 
@@ -167,10 +174,14 @@ def window_consistency(spark: SparkSession, base: str) -> DataFrame:
     return results.window_consistency(_requested(spark, base), read_results(spark, base))
 
 
-def stream_ingest_bars(spark: SparkSession, base: str) -> DataFrame:
-    """The store after applying vendor_bars read as a stream of landings."""
+def stream_ingest_bars(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The store after applying vendor_bars read as a stream of landings.
+
+    Progress is kept under ``root``: a job that is started again with the same
+    one goes on where the last stopped. Without one, a new folder is used.
+    """
     from barlytics.sources.tables import table_path
     from barlytics.streaming.landings import read_landings, stream_ingest
 
     landings = read_landings(spark, table_path(base, "vendor_bars"))
-    return stream_ingest(read_prices(spark, base), landings, run_folder(spark, "stream_ingest"))
+    return stream_ingest(read_prices(spark, base), landings, root or run_folder(spark, "stream_ingest"))

@@ -47,18 +47,20 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return complete[-1] if complete else None
 
 
-def write_version(df: DataFrame, root: str, sort_by: Sequence[str] = (TICKER,)) -> str:
+def write_version(df: DataFrame, root: str, sort_by: Sequence[str] = (TICKER,), clustered: bool = False) -> str:
     """Write ``df`` as the next version of the table at ``root`` and return its path.
 
     Rows are clustered by ticker and sorted by the key, so that files carry
-    tight ticker ranges and a ticker filter skips most row groups.
+    tight ticker ranges and a ticker filter skips most row groups. A
+    ``clustered`` table is not shuffled again.
     """
     spark = df.sparkSession
     versions = _versions(spark, root)
     number = versions[-1][0] + 1 if versions else 1
     path = f"{root.rstrip('/')}/{VERSION_PREFIX}{number:06d}"
     cluster = [c for c in sort_by if c in df.columns][:1] or list(sort_by)[:1]
-    df.repartition(*cluster).sortWithinPartitions(*sort_by).write.mode("errorifexists").parquet(path)
+    rows = df if clustered else df.repartition(*cluster)
+    rows.sortWithinPartitions(*sort_by).write.mode("errorifexists").parquet(path)
     return path
 
 
@@ -78,18 +80,17 @@ def last_per_key(batch: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 def merge_by_key(current: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` replace whole rows of ``current`` with the same key; others stay.
 
-    ``batch`` must hold one row per key. The batch side is usually far smaller
-    than the table, so adaptive execution broadcasts it after measuring it and
-    the stored rows are never shuffled; a large batch falls back to a
-    sort-merge join.
+    ``batch`` must hold one row per key. Both sides are read once and shuffled
+    once, by the key's first column, and the result stays clustered by it.
     """
-    batch = batch.select(*current.columns)
-    kept = current.join(batch.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(batch)
+    values = [c for c in current.columns if c not in keys]
+    rows = current.withColumn("_new", F.lit(0)).unionByName(batch.select(*current.columns).withColumn("_new", F.lit(1)))
+    latest = rows.repartition(keys[0]).groupBy(*keys).agg(F.max_by(F.struct(*values), "_new").alias("_row"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in current.columns])
 
 
 def upsert(current: DataFrame, batch: DataFrame, keys: Sequence[str], root: str) -> DataFrame:
     """Merge ``batch`` into ``current`` by key, write the next version under ``root``, read it back."""
     merged = merge_by_key(current, batch, keys)
-    path = write_version(merged, root, sort_by=keys)
+    path = write_version(merged, root, sort_by=keys, clustered=True)
     return current.sparkSession.read.schema(current.schema).parquet(path)

@@ -1,60 +1,60 @@
-"""Report text agrees with plain Python formatting of the same summary rows."""
+"""The report's text for hand-made summary rows, against the lines written out."""
 
 from datetime import date
 
-import pytest
-
 from barlytics.plans import analysis
 
-
-def _num(value, spec):
-    return format(float("nan") if value is None else value, spec)
-
-
-def _python_lines(row):
-    lines = [
-        f"Total Return (5y):      {_num(row['total_return'], '.2f')}%",
-        f"Avg Daily Return:       {_num(row['avg_daily_return'], '.2f')}%",
-        f"Daily Volatility:       {_num(row['volatility'], '.2f')}%",
-        f"Sharpe Ratio (ann.):    {_num(row['sharpe_ratio'], '.2f')}",
-        f"Max Drawdown:           {_num(row['max_drawdown'], '.2f')}%",
-        f"Beats benchmark return: {row['beats_benchmark_return']}",
-        f"Beats benchmark Sharpe: {row['beats_benchmark_sharpe']}",
-        "",
-    ]
-    if row["n_days"] is not None:
-        lines += [
-            f"Backtest window: {row['n_days']} days from {row['start_date'].isoformat()}",
-            f"  Buy and hold:         {_num(row['buy_and_hold'], '.2f')}x",
-            f"  MA crossover:         {_num(row['ma_crossover'], '.2f')}x  (in market {_num(row['exposure'], '.1%')})",
-        ]
-    return lines
-
-
-@pytest.mark.parametrize("tables", ["sf001", "odd"])
-def test_lines_match_python_formatting(spark, request, tables):
-    summary = analysis.summary_report_job(spark, request.getfixturevalue(tables))
-    got = {}
-    for r in analysis.report_lines(summary).collect():
-        got.setdefault(r["ticker"], []).append((r["line_no"], r["text"]))
-    for row in summary.collect():
-        texts = [t for _, t in sorted(got[row["ticker"]])]
-        assert texts == _python_lines(row)
-
-
-def test_ties_and_missing_values_format_like_python(spark):
-    values = [0.125, 2.675, 1.005, -0.125, -0.001, 12345.675, None]
-    rows = [
-        ("T", v, v, v, v, v, True, False, 3, date(2024, 1, 2), v, v, None if v is None else v / 7)
-        for v in values
+SUMMARY = (
+    "ticker string, total_return double, avg_daily_return double, volatility double, sharpe_ratio double, "
+    "max_drawdown double, beats_benchmark_return boolean, beats_benchmark_sharpe boolean, n_days bigint, "
+    "start_date date, buy_and_hold double, ma_crossover double, exposure double"
+)
+MODELS = ", lr_return double, rf_return double, lr_exposure double, rf_exposure double, base_rate double, ml_n_days bigint, ml_start_date date"
+WHOLE = ("LONG", 12.341, 0.049, 1.2, 0.614, -30.0, True, False, 556, date(2024, 10, 18), 1.79, 1.436, 0.8519)
+SHORT = ("NEWCO", None, -0.001, 2.675, 0.125, 0.0, False, None, None, None, None, None, None)
+PERIODS = [("LONG", date(2017, 1, 3), date(2027, 1, 8)), ("NEWCO", date(2026, 12, 1), date(2027, 1, 8))]
+
+LONG_MEASURES = [
+    "Total Return (2017-01-03 to 2027-01-08): 12.34%",
+    "Avg Daily Return: 0.05%",
+    "Daily Volatility: 1.20%",
+    "Sharpe Ratio (ann.): 0.61",
+    "Max Drawdown: -30.00%",
+    "Beats benchmark return: True",
+    "Beats benchmark Sharpe: False",
+]
+LONG_BACKTEST = ["Backtest window: 556 days from 2024-10-18", "Buy and hold: 1.79x", "MA crossover: 1.44x (in market 85.2%)"]
+LONG_MODELS = ["Random forest: 1.63x (in market 84.9%)", "Logistic regression: 1.55x (in market 83.7%)", "Actual up days: 53.1%"]
+SHORT_MEASURES = [
+    "Total Return (2026-12-01 to 2027-01-08): nan%",
+    "Avg Daily Return: -0.00%",
+    "Daily Volatility: 2.67%",
+    "Sharpe Ratio (ann.): 0.12",
+    "Max Drawdown: 0.00%",
+    "Beats benchmark return: False",
+    "Beats benchmark Sharpe: False",
+]
+
+
+def texts(spark, rows, schema):
+    periods = spark.createDataFrame(PERIODS, "ticker string, first_date date, last_date date")
+    return analysis.report_text(spark.createDataFrame(rows, schema), periods)
+
+
+def test_stocks_with_and_without_models(spark):
+    none = (None,) * 7
+    rows = [(*WHOLE, 1.55, 1.63, 0.837, 0.849, 0.531, 555, date(2024, 10, 18)), (*SHORT, *none)]
+    got = {r.ticker: r for r in texts(spark, rows, SUMMARY + MODELS).collect()}
+    assert got["LONG"].measures.split("\n") == LONG_MEASURES
+    assert got["LONG"].backtest.split("\n") == LONG_BACKTEST
+    assert got["LONG"].models.split("\n") == LONG_MODELS
+    assert got["NEWCO"].measures.split("\n") == SHORT_MEASURES
+    assert got["NEWCO"].backtest is None and got["NEWCO"].models is None
+
+
+def test_run_without_models_as_numbered_lines(spark):
+    lines = analysis.report_lines(texts(spark, [WHOLE, SHORT], SUMMARY)).orderBy("ticker", "line_no").collect()
+    assert [(r.ticker, r.line_no, r.text) for r in lines] == [
+        *[("LONG", i, t) for i, t in enumerate(LONG_MEASURES + LONG_BACKTEST, 1)],
+        *[("NEWCO", i, t) for i, t in enumerate(SHORT_MEASURES, 1)],
     ]
-    schema = (
-        "ticker string, total_return double, avg_daily_return double, volatility double, sharpe_ratio double, "
-        "max_drawdown double, beats_benchmark_return boolean, beats_benchmark_sharpe boolean, n_days bigint, "
-        "start_date date, buy_and_hold double, ma_crossover double, exposure double"
-    )
-    for row in rows:
-        df = spark.createDataFrame([row], schema)
-        texts = [r["text"] for r in analysis.report_lines(df).orderBy("line_no").collect()]
-        expected = _python_lines(df.first().asDict())
-        assert texts == expected, (row, texts, expected)
