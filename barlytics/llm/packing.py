@@ -24,8 +24,8 @@ LENGTH = 2048
 END = 1
 #: Cost of a cut, in tokens of padding: between sentences of a document, and inside a sentence.
 SENTENCE_CUT, WORD_CUT = 4, 12
-#: Cost of a sequence of its own, so that short ones are made only where they save padding.
-SEQUENCE = 8
+#: Cost of a sequence of its own, so that short ones are made only where they save much padding.
+SEQUENCE = 512
 #: Stretches without a sentence end may be cut at every so many tokens.
 STRETCH = 64
 #: Tokens that are cut together; the open sequence at their end goes on into the next block.

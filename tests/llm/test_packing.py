@@ -47,14 +47,17 @@ def check(rows, texts):
         assert [p.offset for p in pieces] == [0, *itertools.accumulate(p.length for p in pieces)][:-1]
         assert sum(p.length for p in pieces) <= packing.LENGTH
         padded += packing.padding(sum(p.length for p in pieces))
-    return padded
+    return padded, len(by_sequence)
 
 
 def test_every_id_lies_in_one_piece(spark, documents, monkeypatch):
     texts = make_texts()
     rows = packing.pack(documents(list(enumerate(texts))).coalesce(1)).collect()
-    padded = check(rows, texts)
-    assert padded < 0.01 * sum(len(expected_ids(t)) for t in texts)
+    padded, sequences = check(rows, texts)
+    total = sum(len(expected_ids(t)) for t in texts)
+    # Only the task's last sequence may be mostly padding.
+    assert padded < 0.01 * total + packing.LENGTH
+    assert sequences <= 1.02 * total / packing.LENGTH + 1
 
 
 def test_cuts_are_the_cheapest():
