@@ -14,6 +14,8 @@ from barlytics.session import run_folder
 
 #: Different vectors in one graph, and queries that search it together.
 SHARD, QUERY_BLOCK = 8192, 2048
+#: Nodes that a query keeps in view; more find more of the true neighbours.
+QUERY_BEAM = 192
 SHARDS = "size int, shard int, heads binary, vectors binary, edges binary, entry int"
 FOUND = "query_id long, head long, score double"
 
@@ -48,7 +50,7 @@ def _search_shard(frame: pd.DataFrame, k: int) -> pd.DataFrame:
         vectors, points = _matrix(row.vectors, row.size), _matrix(row.points, row.size)
         heads, ids = np.frombuffer(row.heads, np.int64), np.frombuffer(row.ids, np.int64)
         edges = np.frombuffer(row.edges, np.int32).reshape(len(heads), -1)
-        found, _ = vector_graph.search(vectors, edges, row.entry, points, max(vector_graph.BEAM, 2 * k))
+        found, _ = vector_graph.search(vectors, edges, row.entry, points, max(QUERY_BEAM, 2 * k))
         exact = vectors[found].astype(np.float64) - points[:, None].astype(np.float64)
         score = np.where(found >= 0, np.sqrt((exact * exact).sum(axis=2)), np.inf)
         best = np.argsort(score, axis=1, kind="stable")[:, : k + 1]
