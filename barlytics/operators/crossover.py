@@ -117,8 +117,3 @@ def with_starts(backtest: DataFrame, starts: DataFrame) -> DataFrame:
     ticker, so the join adds no shuffle of the bars.
     """
     return backtest.join(starts.select(TICKER, F.col("start_date").alias("_start")), TICKER, "left")
-
-
-def aligned_summary(backtest: DataFrame, starts: DataFrame) -> DataFrame:
-    """Crossover summary trimmed per ticker to its own start date; no trim where a ticker has none."""
-    return summarize_window(with_starts(backtest, starts), in_evaluation_window(F.col("_start")))

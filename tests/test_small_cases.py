@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlytics.operators import crossover, features, folds, metrics, series
+from barlytics.plans.bars import aligned_backtest_from
 from barlytics.sources import universe
 from tests.helpers import approx, bar_rows, bars, collect
 
@@ -105,9 +106,6 @@ def test_cross_trimmed_trades_on_the_signal_before_the_window(spark):
     bt = crossover.crossover_backtest(bars(spark, CROSS), fast=2, slow=3)
     s = crossover.strategy_summary(bt, start_date=date(2024, 1, 5)).first()
     assert (round(s["strategy"], 6), s["exposure"], s["n_days"]) == (0.75, 0.5, 4)
-    starts = spark.createDataFrame([("A", date(2024, 1, 5))], "ticker string, start_date date")
-    a = crossover.aligned_summary(bt, starts).first()
-    assert (round(a["strategy"], 6), a["n_days"]) == (0.75, 4)
 
 
 def test_loader_filters_before_deriving(spark):
@@ -131,8 +129,7 @@ def test_history_lengths(spark, n_bars, with_slow, n_features, n_predicted, n_fo
     assert fr.where("fold IS NOT NULL").select("fold").distinct().count() == n_folds
     summary = crossover.strategy_summary(bt).collect()
     if with_slow:
-        starts = folds.ml_start_dates(fr)
-        aligned = crossover.aligned_summary(bt, starts).first()
+        aligned = aligned_backtest_from(b).first()
         assert aligned["n_days"] == (n_predicted + 1 if n_predicted else with_slow)
     else:
         assert summary == []
