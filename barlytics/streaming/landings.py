@@ -6,34 +6,36 @@ a change log under its own batch id. Replaying a batch after a failure
 rewrites the same folder, and the stream's checkpoint records which batches
 are done, so a restart resumes without losing or doubling a row.
 
-The store is then compacted from the initial store and the whole change log:
-per key the landed row with the highest seq wins, whatever batch it came
-in, so a late row with a lower seq never replaces a newer one, and
-duplicates have no effect. Writing only the change per batch keeps each
-micro-batch proportional to its own landings rather than to the store.
+After the stream, new batches are folded into a state that holds the best
+landed row per key with its seq and batch. Per key the highest seq wins,
+whatever batch it came in, so a late row with a lower seq never replaces a
+newer one, and duplicates have no effect. Batches that the state knows are
+not read again. The state is then merged into the initial store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlytics import schemas
 from barlytics.schemas import PRICE_KEY
-from barlytics.sources.store import merge_by_key, write_version
+from barlytics.sources.store import latest_version, merge_by_key, write_version
 from barlytics.sources.vendor import clean_vendor_rows, latest_landing
 
 
-CHANGE_SCHEMA = T.StructType([*schemas.PRICES.fields, T.StructField("seq", T.LongType())])
+CHANGE_SCHEMA = T.StructType([*schemas.PRICES.fields, T.StructField("seq", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 class LandingStream:
-    """Change log, checkpoint and store versions of one streaming ingest, under ``root``."""
+    """Change log, checkpoint, folded state and store versions of one streaming ingest, under ``root``."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.changes = f"{self.root}/changes"
         self.checkpoint = f"{self.root}/checkpoint"
+        self.state = f"{self.root}/state"
         self.store = f"{self.root}/store"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,19 +50,29 @@ class LandingStream:
         query = writer.start()
         return query
 
-    def changes_applied(self, spark: SparkSession) -> DataFrame | None:
-        """The best landed row per key over every batch written so far, or None if none."""
+    def fold_changes(self, spark: SparkSession) -> DataFrame | None:
+        """Fold the batches written since the last call into the state and return it; None if nothing ever landed.
+
+        The state's highest batch is the last one known to be folded. If all rows
+        of later batches lost, those are read once more, which changes nothing.
+        """
         jvm = spark._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.changes)
         if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
             return None
-        log = spark.read.schema(CHANGE_SCHEMA).parquet(self.changes)
-        return latest_landing(log)
+        rows = spark.read.schema(CHANGE_SCHEMA).parquet(self.changes)
+        known = latest_version(spark, self.state)
+        if known:
+            state = spark.read.schema(CHANGE_SCHEMA).parquet(known)
+            folded = state.agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0]
+            rows = state.unionByName(rows.where(F.col("batch_id") > folded))
+        best = latest_landing(rows, keep_seq=True, also=("batch_id",))
+        return spark.read.schema(CHANGE_SCHEMA).parquet(write_version(best, self.state, sort_by=PRICE_KEY))
 
     def compact(self, initial: DataFrame) -> DataFrame:
-        """Merge the change log into ``initial``, write the store's next version, read it back."""
+        """Merge everything landed so far into ``initial``, write the store's next version, read it back."""
         spark = initial.sparkSession
-        best = self.changes_applied(spark)
+        best = self.fold_changes(spark)
         merged = initial if best is None else merge_by_key(initial, best, PRICE_KEY)
         path = write_version(merged, self.store, sort_by=PRICE_KEY)
         return spark.read.schema(initial.schema).parquet(path)

@@ -89,3 +89,19 @@ def test_failed_batch_is_replayed_idempotently(spark, initial, tmp_path):
         _FailingOnce(run).run(read_landings(spark, landing, max_files_per_trigger=1)).awaitTermination()
     out = stream_ingest(initial, read_landings(spark, landing, max_files_per_trigger=1), run)
     assert sorted(out.collect()) == _expected(spark, initial, rows)
+
+
+def test_a_late_older_landing_loses_after_the_log_was_folded(spark, initial, tmp_path):
+    # Made-up closes: seq 9 lands first, then seq 3 for the same day and seq 10 for the next.
+    def landing(day, close, seq):
+        return ("A", datetime(2024, 1, day), close, close, close, close, 1, 0.0, 0.0, seq, 0)
+
+    folder, run = tmp_path / "landing", str(tmp_path / "run")
+    _write_landings(spark, [landing(5, 50.0, 9)], str(folder / "first"), groups=1)
+    stream_ingest(initial, read_landings(spark, str(folder)), run)
+    # A folded batch isn't read again, so what it holds by now has no effect.
+    wrong = spark.createDataFrame([("A", datetime(2024, 1, 5).date(), 0.0, 0.0, 0.0, 0.0, 0, 99)], "ticker string, date date, open double, high double, low double, close double, volume long, seq long")
+    wrong.write.mode("overwrite").parquet(f"{run}/changes/batch_id=0")
+    _write_landings(spark, [landing(5, 1.0, 3), landing(6, 60.0, 10)], str(folder / "second"), groups=1)
+    out = stream_ingest(initial, read_landings(spark, str(folder)), run)
+    assert {r.date.day: r.close for r in out.where("date >= '2024-01-05'").collect()} == {5: 50.0, 6: 60.0}
