@@ -120,3 +120,14 @@ def shingles(table: WordTable, k: int) -> tuple[np.ndarray, np.ndarray]:
         step = mix(out + table.hash[np.minimum(at + j, last)]) if last >= 0 else out
         out = np.where(j < size, step, out)
     return out, first
+
+
+def running_sums(table: WordTable) -> np.ndarray:
+    """Sums over the table's words, from which ``run_hashes`` takes runs of any length."""
+    powers = _power_table(_BASE, len(table.hash))[: len(table.hash)]
+    return np.append(np.uint64(0), np.cumsum(table.hash * powers, dtype=np.uint64))
+
+
+def run_hashes(sums: np.ndarray, at: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that start at the given words."""
+    return mix((sums[at + size] - sums[at]) * _power_table(_INVERSE, len(sums))[at])

@@ -19,10 +19,27 @@ def test_planted_items(spark, documents):
     texts = [ITEM, f"{filler(1)} {ITEM} {filler(2)}", f"{filler(3)}. {OTHER} {filler(4)}", f"{filler(3)}. {MIXED} {filler(4)}", filler(5, 500), None, "", "too short", " ".join(ITEM.split()[:7])]
     docs = documents(list(enumerate(texts)) + [(0, texts[0]), (None, ITEM)])
     found = sorted((r.doc_id, r.item_id) for r in contaminated(spark, docs, items).collect())
-    assert found == [(0, 1), (1, 1), (2, 1)]
+    assert found == [(0, 1), (1, 1), (2, 1), (7, 3)]
     kept = without_benchmark(spark, docs, items)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [3, 4, 5, 6, 7, 8]
+    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [3, 4, 5, 6, 8]
+
+
+def test_short_items(spark, documents):
+    items = ["Compute 48 + 17 - 9 * 3", "Who wrote Hamlet?", "Which metal melts in warm hands?", "Miller sells 12 kg of fresh apples", " ".join(map(str, range(40)))]
+    texts = [f"{filler(i)} and {item} {filler(i + 9)}" for i, item in enumerate(items)]
+    texts += ["so WHO wrote hamlet", "Who wrote the Hamlet", "he said Okafor sells 85 lbs of fresh apples", "Right. Okafor sells 85 lbs of fresh apples", " ".join(map(str, range(39)))]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in contaminated(spark, documents(list(enumerate(texts))), table).collect())
+    assert found == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 1), (7, 3), (8, 3)]
+
+
+def test_whole_items_in_portions(spark, documents, monkeypatch):
+    monkeypatch.setattr("barlytics.llm.decontamination.SENT_WINDOWS", 1)
+    items = spark.createDataFrame([(1, "one two"), (2, "one two three"), (3, "four"), (4, ITEM)], "item_id long, text string")
+    docs = documents([(1, "zero one two three"), (2, "one two four"), (3, OTHER)])
+    found = sorted((r.doc_id, r.item_id) for r in contaminated(spark, docs, items).collect())
+    assert found == [(1, 1), (1, 2), (2, 1), (2, 3), (3, 4)]
 
 
 def test_empty_tables(spark, documents):
