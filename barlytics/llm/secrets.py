@@ -2,12 +2,13 @@
 
 Ordinary words, even invented ones, reach several characters per token of a
 byte-pair vocabulary. Keys and passwords hardly pass one. Digests and
-identifiers are told apart before that test.
+identifiers made of such words are told apart before that test.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +22,17 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Runs that may be random: long, and with a digit or an inner capital somewhere.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Runs that may be random are at least so long.
+LEAST = 16
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 #: Hexadecimal digests of the usual lengths (MD5 to SHA-512) and UUIDs.
 DIGEST = re.compile(r"([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 #: Words, numbers and their joins, as in paths, slugs and names in code.
 IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[A-Za-z](?=[+/_=-]|$)|[0-9]+(?=[+/_=-]|$)|[+/_=-])+")
+#: Parts of a run between separators; a digest or UUID is one part.
+PART = re.compile(rf"(?<![A-Za-z0-9])(?:{DIGEST.pattern})(?![A-Za-z0-9])|[A-Za-z0-9]+")
+#: Words in a name such as ``readHTTPHeader``.
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 #: At most so many characters per token mark a random string.
 CHARS_PER_TOKEN = 2.0
 
@@ -35,6 +41,24 @@ SPANS = "array<struct<kind string, start int, end int>>"
 MASK = "[SECRET]"
 
 
+@lru_cache(maxsize=100_000)
+def _wordlike(part: str, folder: str) -> bool:
+    """Whether a part is a digest, a number, or words that the vocabulary covers well."""
+    if DIGEST.fullmatch(part):
+        return True
+    if not IDENTIFIER.fullmatch(part):
+        return False
+    counts = [(len(w), len(rank_encoding(folder).encode_ordinary(w))) for w in WORD.findall(part)]
+    return all(tokens == 1 or size > CHARS_PER_TOKEN * tokens for size, tokens in counts)
+
+
+def _random_spans(run: str, folder: str) -> list[tuple[int, int]]:
+    """The whole run if it is random."""
+    if all(_wordlike(m[0], folder) for m in PART.finditer(run)):
+        return []
+    return [(0, len(run))] if len(run) <= CHARS_PER_TOKEN * len(rank_encoding(folder).encode_ordinary(run)) else []
+
+
 def find_secrets(text: str | None, folder: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; a null text has none."""
     if not text:
@@ -44,13 +68,9 @@ def find_secrets(text: str | None, folder: str) -> list[tuple[str, int, int]]:
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
     known = list(spans)
     for m in CANDIDATE.finditer(text):
-        run = m[0]
-        if run.isalpha() and run[1:].islower() or DIGEST.fullmatch(run) or IDENTIFIER.fullmatch(run):
-            continue
         if any(start < m.end() and m.start() < end for _, start, end in known):
             continue
-        if len(run) <= CHARS_PER_TOKEN * len(rank_encoding(folder).encode_ordinary(run)):
-            spans.append(("random", *m.span()))
+        spans += [("random", m.start() + a, m.start() + b) for a, b in _random_spans(m[0], folder)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
