@@ -2,7 +2,8 @@
 
 Ordinary words, even invented ones, reach several characters per token of a
 byte-pair vocabulary. Keys and passwords hardly pass one. Digests and
-identifiers made of such words are told apart before that test.
+identifiers made of such words are told apart before that test. Where words
+surround a key, as in paths, its part of the run is tested by itself.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: Runs that may be random are at least so long.
+#: Runs that may be random, or hold a random part, are at least so long.
 LEAST = 16
 CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 #: Hexadecimal digests of the usual lengths (MD5 to SHA-512) and UUIDs.
@@ -33,6 +34,8 @@ IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[A-Za-z](?=[+/_=
 PART = re.compile(rf"(?<![A-Za-z0-9])(?:{DIGEST.pattern})(?![A-Za-z0-9])|[A-Za-z0-9]+")
 #: Words in a name such as ``readHTTPHeader``.
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+#: Parts of up to so many characters can look like words by chance, and don't divide a random string.
+CHANCE = 4
 #: At most so many characters per token mark a random string.
 CHARS_PER_TOKEN = 2.0
 
@@ -41,6 +44,23 @@ SPANS = "array<struct<kind string, start int, end int>>"
 MASK = "[SECRET]"
 
 
+def _dense(run: str, folder: str) -> bool:
+    """Whether the run, or LEAST characters in a row of it, take too many tokens for words."""
+    encoding = rank_encoding(folder)
+    sizes = [len(piece) for piece in encoding.decode_tokens_bytes(encoding.encode_ordinary(run))]
+    if len(run) <= CHARS_PER_TOKEN * len(sizes):
+        return True
+    first = size = 0
+    for last, more in enumerate(sizes):
+        size += more
+        while size - sizes[first] >= LEAST:
+            size -= sizes[first]
+            first += 1
+        if LEAST <= size <= CHARS_PER_TOKEN * (last + 1 - first):
+            return True
+    return False
+
+
 @lru_cache(maxsize=100_000)
 def _wordlike(part: str, folder: str) -> bool:
     """Whether a part is a digest, a number, or words that the vocabulary covers well."""
@@ -53,10 +73,23 @@ def _wordlike(part: str, folder: str) -> bool:
 
 
 def _random_spans(run: str, folder: str) -> list[tuple[int, int]]:
-    """The whole run if it is random."""
-    if all(_wordlike(m[0], folder) for m in PART.finditer(run)):
+    """Where a run is random: all of it, or neighbouring parts between words."""
+    if DIGEST.fullmatch(run):
         return []
-    return [(0, len(run))] if len(run) <= CHARS_PER_TOKEN * len(rank_encoding(folder).encode_ordinary(run)) else []
+    if not IDENTIFIER.fullmatch(run) and len(run) <= CHARS_PER_TOKEN * len(rank_encoding(folder).encode_ordinary(run)):
+        return [(0, len(run))]
+    groups: list[list[int]] = []
+    joined = False
+    for m in PART.finditer(run):
+        size = m.end() - m.start()
+        if _wordlike(m[0], folder):
+            joined = joined and size <= CHANCE
+        elif joined:
+            groups[-1] = [groups[-1][0], m.end(), groups[-1][2] + size]
+        else:
+            groups.append([m.start(), m.end(), size])
+            joined = True
+    return [(a, b) for a, b, odd in groups if b - a >= LEAST and 2 * odd > b - a and _dense(run[a:b], folder)]
 
 
 def find_secrets(text: str | None, folder: str) -> list[tuple[str, int, int]]:
