@@ -15,7 +15,8 @@ import numpy as np
 from barlytics.llm import words
 
 WINDOW = 32
-STRIDE = 28
+#: Half a window, so that any phrase of up to WINDOW - STRIDE + 1 words stands whole in some window.
+STRIDE = 16
 HIDDEN = 8
 WORD_SIZE, WORD_ROWS = 8, 1 << 14
 CHAR_SIZE, CHAR_ROWS = 12, 1 << 13

@@ -49,6 +49,14 @@ def test_windows_cover_every_word():
         assert set(w.text.tolist()) == {1}
 
 
+def test_phrase_is_whole_in_a_window_at_every_offset():
+    phrase = [b"p%d" % i for i in range(17)]
+    for offset in range(120):
+        text = b" ".join([b"x"] * offset + phrase + [b"x"] * (120 - offset))
+        # 17 different words and the filler: no window with fewer holds the whole phrase.
+        assert max(len(set(row[row >= 0])) for row in recurrent.windows([text]).at) == 18
+
+
 def test_held_out_accuracy(spark, documents, tmp_path):
     rows = corpus()
     docs = documents([r[:2] for r in rows] + [(5000, None), (5001, ""), (5002, "?!"), (None, "ka lo"), (3, rows[3][1])])
