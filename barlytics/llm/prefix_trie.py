@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,19 +96,23 @@ def _by_node(blocks: DataFrame, forks: DataFrame, totals: list[Column]) -> DataF
 def _id_digests(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """SHA-256 of the comma-joined ids of each node; rows come sorted by node and id, and only the open digest is held."""
     key, digest = None, hashlib.sha256()
-    row = lambda: pd.DataFrame([(*key, digest.hexdigest())], columns=[*NODE, "ends_sha256"])
+    columns = [*NODE, "ends_sha256"]
     for frame in frames:
-        ids = frame["conv_id"].astype(str)
-        for node, part in ids.groupby([frame[n] for n in NODE], sort=False):
-            if node != key:
+        ids, nodes = frame["conv_id"].astype(str).tolist(), frame[NODE].to_numpy()
+        bounds = [0, *(np.flatnonzero((nodes[1:] != nodes[:-1]).any(axis=1)) + 1).tolist(), len(ids)]
+        done = []
+        for start, stop in zip(bounds[:-1], bounds[1:]):
+            node = nodes[start].tolist()
+            if node == key:
+                digest.update(b",")
+            else:
                 if key is not None:
-                    yield row()
+                    done.append((*key, digest.hexdigest()))
                 key, digest = node, hashlib.sha256()
-            else:
-                digest.update(b",")
-            digest.update(",".join(part).encode())
+            digest.update(",".join(ids[start:stop]).encode())
+        yield pd.DataFrame(done, columns=columns)
     if key is not None:
-        yield row()
+        yield pd.DataFrame([(*key, digest.hexdigest())], columns=columns)
 
 
 def prefix_trie(spark: SparkSession, turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
