@@ -9,6 +9,7 @@ surround a key, as in paths, its part of the run is tested by itself.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -29,7 +30,7 @@ CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 #: Hexadecimal digests of the usual lengths (MD5 to SHA-512) and UUIDs.
 DIGEST = re.compile(r"([0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128})|[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 #: Words, numbers and their joins, as in paths, slugs and names in code.
-IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|[A-Za-z](?=[+/_=-]|$)|[0-9]+(?=[+/_=-]|$)|[+/_=-])+")
+IDENTIFIER = re.compile(r"(?:(?>[A-Z]?[a-z]{2,})|(?>[A-Z]{2,}(?![a-z]))|[A-Za-z](?=[+/_=-]|$)|[0-9]+(?=[+/_=-]|$)|[+/_=-])+")
 #: Parts of a run between separators; a digest or UUID is one part.
 PART = re.compile(rf"(?<![A-Za-z0-9])(?:{DIGEST.pattern})(?![A-Za-z0-9])|[A-Za-z0-9]+")
 #: Words in a name such as ``readHTTPHeader``.
@@ -92,6 +93,22 @@ def _random_spans(run: str, folder: str) -> list[tuple[int, int]]:
     return [(a, b) for a, b, odd in groups if b - a >= LEAST and 2 * odd > b - a and _dense(run[a:b], folder)]
 
 
+def _between(runs: Iterable[re.Match], known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """What is left of the runs without the known spans; both come in order."""
+    at = 0
+    for run in runs:
+        start = run.start()
+        while at < len(known) and known[at][1] <= start:
+            at += 1
+        i = at
+        while i < len(known) and known[i][0] < run.end():
+            yield start, known[i][0]
+            start = max(start, known[i][1])
+            i += 1
+        at = max(at, i - 1)
+        yield start, run.end()
+
+
 def find_secrets(text: str | None, folder: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret, by start and then kind; a null text has none."""
     if not text:
@@ -99,11 +116,15 @@ def find_secrets(text: str | None, folder: str) -> list[tuple[str, int, int]]:
     spans = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    known = list(spans)
-    for m in CANDIDATE.finditer(text):
-        if any(start < m.end() and m.start() < end for _, start, end in known):
-            continue
-        spans += [("random", m.start() + a, m.start() + b) for a, b in _random_spans(m[0], folder)]
+    known: list[tuple[int, int]] = []
+    for _, start, end in sorted(spans, key=lambda s: s[1]):
+        if known and start <= known[-1][1]:
+            known[-1] = (known[-1][0], max(end, known[-1][1]))
+        else:
+            known.append((start, end))
+    for start, end in _between(CANDIDATE.finditer(text), known):
+        if end - start >= LEAST:
+            spans += [("random", start + a, start + b) for a, b in _random_spans(text[start:end], folder)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
