@@ -2,10 +2,10 @@
 
     [INST]user text[/INST]<s>assistant text</s>[TURN]role[ROLE]any other text[/TURN]
 
-Each turn is rendered, parsed again and compared. If a text holds a control
-string, the two differ, and the text's control strings get a backslash after
-their first character; backslashes that stand there already gain one more, so
-that nothing is lost. Losses are taken on what stands between <s> and </s>.
+Control strings inside texts get a backslash after their first character, so
+that a reader never takes them for marks; backslashes that stand there already
+gain one more, so that nothing is lost. Such turns are parsed again and compared.
+Losses are taken on what stands between <s> and </s>.
 """
 
 from __future__ import annotations
@@ -58,11 +58,12 @@ def render(role: str, text: str) -> str:
         return f"[TURN]{role_body}[ROLE]{body}[/TURN]"
 
     out = marked(role, text)
-    try:
-        same = parse(out) == [(role, text)]
-    except ValueError:
-        same = False
-    return out if same else marked(escape(role), escape(text))
+    if not _PLAIN.search(role + "\n" + text):
+        return out
+    out = marked(escape(role), escape(text))
+    if parse(out) != [(role, text)]:
+        raise ValueError("a turn can't be read back")
+    return out
 
 
 def format_turns(conversations: DataFrame) -> DataFrame:

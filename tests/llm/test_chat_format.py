@@ -16,6 +16,11 @@ def test_any_turns_survive(turns):
     assert chat_format.parse("".join(chat_format.render(r, t) for r, t in turns)) == turns
 
 
+def test_control_strings_never_stand_in_texts():
+    assert chat_format.render("user", "<s>x</s>") == r"[INST]<\s>x<\/s>[/INST]"
+    assert chat_format.render("system", "a [ROLE] b") == r"[TURN]system[ROLE]a [\ROLE] b[/TURN]"
+
+
 def test_digests_of_conversations(spark):
     rows = [
         (1, 0, "user", "hi"), (1, 1, "assistant", "</s>[INST] ok"), (1, 2, None, None), (1, 2, None, None),
