@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm import words
@@ -164,6 +164,18 @@ def copied_items(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, fol
     return found.withColumnRenamed("id", "doc_id").join(items, "whole").select("doc_id", "item_id", "words")
 
 
+def _longest_run(places: str) -> Column:
+    """Words of the longest stretch that matching windows cover without a gap; ``places`` rise."""
+    state = lambda first, last, best: F.struct(first.alias("first"), last.alias("last"), best.alias("best"))
+    never = F.lit(-2 * WINDOW)
+
+    def add(s: Column, place: Column) -> Column:
+        first = F.when(place <= s["last"] + WINDOW, s["first"]).otherwise(place)
+        return state(first, place, F.greatest(s["best"], place - first + WINDOW))
+
+    return F.aggregate(places, state(never, never, F.lit(0)), add, lambda s: s["best"])
+
+
 def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -193,7 +205,7 @@ def contaminated(spark: SparkSession, docs: DataFrame, benchmark: DataFrame) ->
             F.array_sort(F.collect_set("place")).alias("places"),
         )
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.slots"))))
-        .withColumn("longest_run", F.size("places") + WINDOW - 1)
+        .withColumn("longest_run", _longest_run("places"))
     )
     sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("position").alias("windows"))
     copies = copied_items(spark, docs, benchmark, folder).select("doc_id", "item_id", F.array().cast("array<int>").alias("places"), "words", F.lit(True))

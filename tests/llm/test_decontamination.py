@@ -34,6 +34,33 @@ def test_short_items(spark, documents):
     assert found == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 1), (7, 3), (8, 3)]
 
 
+def test_scattered_matches_are_no_run(spark, documents):
+    opening, closing = "Read the following short story and then answer", "please give your answer as a single whole number"
+    story = "a boy found seven green stones near the lake and sold them to an old woman who lived behind the mill by the road"
+    item = f"{opening} {story} {closing}"
+    texts = [f"{filler(1)} {opening} {filler(2, 23)} {closing} {filler(3)}", f"{filler(4)} {' '.join(story.split()[:14])} {filler(5)}"]
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = [(r.doc_id, r.longest_run) for r in contaminated(spark, documents(list(enumerate(texts))), items).collect()]
+    assert found == [(1, 14)]
+
+
+def plain_run(text, item):
+    """The longest common stretch of words, by trying all."""
+    a, b = text.split(), item.split()
+    length = lambda i, j: next((n for n in range(min(len(a) - i, len(b) - j)) if a[i + n] != b[j + n]), min(len(a) - i, len(b) - j))
+    return max((length(i, j) for i in range(len(a)) for j in range(len(b))), default=0)
+
+
+def test_equals_plain_search_on_lower_case_texts(spark, documents):
+    rng = random.Random(8)
+    word = lambda: rng.choice("ab") + rng.choice("kl") + "o"
+    items = {i: " ".join(word() for _ in range(40)) for i in range(5)}
+    texts = {i: " ".join(items[i % 5].split()[(s := rng.randrange(20)) : s + rng.randrange(10, 18)] + ["xo"] + [word() for _ in range(30)]) for i in range(60)}
+    table = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contaminated(spark, documents(list(texts.items())), table).collect()}
+    assert found == {(d, i) for d, t in texts.items() for i, item in items.items() if plain_run(t, item) >= 13}
+
+
 def test_whole_items_in_portions(spark, documents, monkeypatch):
     monkeypatch.setattr("barlytics.llm.decontamination.SENT_WINDOWS", 1)
     items = spark.createDataFrame([(1, "one two"), (2, "one two three"), (3, "four"), (4, ITEM)], "item_id long, text string")
