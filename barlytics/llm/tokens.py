@@ -8,9 +8,10 @@ fragments occur again and again; their ids are kept as bytes.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -37,15 +38,28 @@ def rank_encoding(folder: str, vocabulary: str = VOCABULARY):
     return tiktoken.Encoding(vocabulary, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _added_tokens(path: str) -> list[str]:
+    """Texts that the tokenizer takes as one token each, before it splits anything."""
+    with open(path, encoding="utf-8") as lines:
+        text = lines.read()
+    start = text.index("[", text.index('"added_tokens"'))
+    return [token["content"] for token in json.JSONDecoder().raw_decode(text, start)[0]]
+
+
 class Tokens(dict):
     """Maps a fragment to its ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, folder: str, vocabulary: str = VOCABULARY):
+        self.ranks = rank_encoding(folder, vocabulary)
+        self.path = os.path.join(folder, f"{vocabulary}.json")
+        self.special = _added_tokens(self.path)
+
+    @cached_property
+    def whole(self):
+        """The vocabulary's own tokenizer, which takes some 60 MB and is rarely needed."""
         from tokenizers import Tokenizer
 
-        self.ranks = rank_encoding(folder, vocabulary)
-        self.whole = Tokenizer.from_file(os.path.join(folder, f"{vocabulary}.json"))
-        self.special = [t.content for t in self.whole.get_added_tokens_decoder().values()]
+        return Tokenizer.from_file(self.path)
 
     def __missing__(self, fragment: str) -> bytes:
         ids = np.array(self.ranks.encode_ordinary(fragment), "<u4").tobytes()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 #: Bytes of text turned into one table; a longer text forms a table of its own.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
