@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.operators import pooled, signals, walkforward
+from barlytics.operators.resumed import update_predictions
 from barlytics.plans.bars import feature_table, walk_forward_fold_table
+from barlytics.plans.store import upsert_prices
 from barlytics.schemas import DATE, TICKER
+from barlytics.session import run_folder
+from barlytics.sources.tables import read_prices
 
 MODEL_SIGNALS = {"lr": "lr_signal", "rf": "rf_signal"}
 BACKTEST_INPUTS = ("daily_return", "target")
@@ -32,6 +36,13 @@ def walk_forward_predictions(spark: SparkSession, base: str) -> DataFrame:
     return walkforward.walk_forward_predictions(walk_forward_fold_table(spark, base))
 
 
+def resumed_walk_forward(spark: SparkSession, base: str) -> DataFrame:
+    """Both signals after new bars have landed: stored ones where nothing changed, and new fits elsewhere."""
+    root = run_folder(spark, "walk_forward")
+    update_predictions(read_prices(spark, base), root)
+    return update_predictions(upsert_prices(spark, base), root).drop("history")
+
+
 def model_summary(predictions: DataFrame) -> DataFrame:
     """Per ticker summary of both model signals; predictions carry BACKTEST_INPUTS."""
     backtest = signals.signal_backtest(predictions, MODEL_SIGNALS)

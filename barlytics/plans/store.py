@@ -12,7 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlytics.operators import audit, crossover, metrics, results
+from barlytics.operators import audit, crossover, metrics, quality, results, revisions
 from barlytics.operators.series import return_series
 from barlytics.plans.bars import BENCHMARK
 from barlytics.plans.refresh import refresh_decisions as decide_refresh
@@ -20,7 +20,7 @@ from barlytics.plans.refresh import refresh_prices as refresh_store
 from barlytics.schemas import DATE, METRICS_KEY, PRICE_KEY, RESULTS_KEY, RUN_DATE, TICKER
 from barlytics.session import run_folder
 from barlytics.sources import universe
-from barlytics.sources.store import upsert
+from barlytics.sources.store import upsert, write_version
 from barlytics.sources.tables import (
     read_fetch_log,
     read_metrics,
@@ -106,6 +106,28 @@ def upsert_results(spark: SparkSession, base: str, run_date: date = RERUN_DATE,
     return upsert(read_results(spark, base), new_rows, RESULTS_KEY, run_folder(spark, "stored_results"))
 
 
+def metrics_as_known(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored run's metrics on the bars that had landed before it, and how many of those were revised later."""
+    return revisions.metrics_as_known(read_metrics(spark, base), read_vendor_bars(spark, base), read_fetch_log(spark, base))
+
+
+def adjusted_history(spark: SparkSession, base: str) -> DataFrame:
+    """All landed bars on the newest basis of splits and dividends."""
+    return revisions.adjusted_history(read_vendor_bars(spark, base), read_fetch_log(spark, base))
+
+
+def trusted_metrics(spark: SparkSession, base: str) -> DataFrame:
+    """Metrics without suspicious closes, which are written to a quarantine table and listed by date."""
+    bars = quality.with_suspicion(read_prices(spark, base))
+    kept = metrics.ticker_metrics(bars.where(~F.col("suspicious")))
+    path = write_version(bars.where("suspicious").drop("suspicious"), run_folder(spark, "quarantine"), sort_by=PRICE_KEY)
+    dates = F.array_sort(F.collect_list(DATE)).alias("suspect_dates")
+    suspects = spark.read.schema(read_prices(spark, base).schema).parquet(path).groupBy(TICKER).agg(dates)
+    none = F.array().cast("array<date>")
+    listed = kept.join(suspects, TICKER, "left").withColumn("suspect_dates", F.coalesce("suspect_dates", none))
+    return listed.select(TICKER, F.size("suspect_dates").cast("long").alias("n_suspect"), "suspect_dates", *metrics.METRIC_COLUMNS)
+
+
 def resolve_universe(spark: SparkSession, base: str) -> DataFrame:
     """Each requested (ticker, role) with its request count and stored or landed presence."""
     return universe.resolve_universe(read_watchlist(spark, base), read_prices(spark, base), read_vendor_bars(spark, base))
@@ -174,6 +196,17 @@ def window_consistency(spark: SparkSession, base: str) -> DataFrame:
     return results.window_consistency(_requested(spark, base), read_results(spark, base))
 
 
+def live_metrics(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Every ticker's metrics, updated while vendor_bars stream in; ``root`` is as in ``stream_ingest_bars``."""
+    from barlytics.sources.tables import table_path
+    from barlytics.streaming.landings import read_landings
+    from barlytics.streaming.live import LiveMetrics
+
+    live = LiveMetrics(read_prices(spark, base), root or run_folder(spark, "live_metrics"))
+    live.run(read_landings(spark, table_path(base, "vendor_bars"))).awaitTermination()
+    return live.metrics.read()
+
+
 def stream_ingest_bars(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The store after applying vendor_bars read as a stream of landings.
 

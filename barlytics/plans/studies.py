@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.columns import by_ticker, running
-from barlytics.operators import folds, seamless, signals, studies, walkforward
+from barlytics.operators import confidence, folds, least_risk, seamless, signals, stretches, studies, walkforward
 from barlytics.plans.bars import BENCHMARK, marked_backtest
 from barlytics.plans.models import MODEL_SIGNALS
 from barlytics.plans.store import upsert_prices
@@ -40,11 +40,37 @@ def _fold_rows(marked: DataFrame) -> DataFrame:
     return folds.walk_forward_folds(marked.where(F.col("_row_idx").isNotNull()))
 
 
-def strategy_study(spark: SparkSession, base: str, benchmark: str = BENCHMARK) -> DataFrame:
-    """Whether any strategy beats holding over all tickers, and which days it held."""
+def _all_positions(spark: SparkSession, base: str, benchmark: str) -> DataFrame:
+    """Predicted rows of all stocks with the models' signals and the crossover's signal and position."""
     marked = marked_backtest(read_prices(spark, base).where(F.col(TICKER) != benchmark))
     marked = marked.withColumn("position", F.lag("signal").over(by_ticker()))
-    return studies.strategy_study(walkforward.walk_forward_predictions(_fold_rows(marked), carry=("daily_return", "signal", "position")))
+    return walkforward.walk_forward_predictions(_fold_rows(marked), carry=("daily_return", "signal", "position"))
+
+
+def strategy_study(spark: SparkSession, base: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """Whether any strategy beats holding over all tickers, and which days it held."""
+    return studies.strategy_study(_all_positions(spark, base, benchmark))
+
+
+def lead_confidence(spark: SparkSession, base: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """Each timing strategy's mean daily lead over holding, with a 95 percent interval from resampled days."""
+    return confidence.lead_confidence(_all_positions(spark, base, benchmark))
+
+
+def phase_study(spark: SparkSession, base: str) -> DataFrame:
+    """Crossover and buy-and-hold in each rising and falling phase of every ticker."""
+    return stretches.phase_study(read_prices(spark, base))
+
+
+def market_regimes(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticker's history split into stretches of even volatility."""
+    return stretches.market_regimes(read_prices(spark, base))
+
+
+def least_risk_portfolio(spark: SparkSession, base: str, benchmark: str = BENCHMARK) -> DataFrame:
+    """Monthly weights of the requested stocks for the least risk, and what each returned."""
+    stocks = read_watchlist(spark, base).where(F.col("role") == "stock")
+    return least_risk.least_risk_portfolio(read_prices(spark, base), stocks, benchmark)
 
 
 def _so_far(in_window: Column, returns: str, signal: Column, days: Column) -> Column:

@@ -23,10 +23,14 @@ PART_PREFIX = "part="
 
 
 class PartedTable:
-    """The table below ``root``; ``parts`` must stay the same over its life."""
+    """The table below ``root``; ``parts`` must stay the same over its life.
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], parts: int = PARTS):
-        self.spark, self.root, self.keys, self.parts = spark, root.rstrip("/"), list(keys), parts
+    Of rows with one key, the one with the highest ``latest`` wins, or else the
+    one that was written last.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: Sequence[str], latest: str | None = None, parts: int = PARTS):
+        self.spark, self.root, self.keys, self.latest, self.parts = spark, root.rstrip("/"), list(keys), latest, parts
         self.schema = T.StructType([T.StructField(f.name, f.dataType) for f in schema])
 
     def _part(self) -> Column:
@@ -49,7 +53,7 @@ class PartedTable:
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
 
     def upsert(self, batch: DataFrame) -> list[int]:
-        """Replace or add the rows of ``batch``, which has one per key; returns the parts that were written."""
+        """Replace or add the rows of ``batch``, which has one per key unless ``latest`` is set; returns the parts that were written."""
         placed = batch.select(*self.schema.names, self._part())
         touched = sorted(r.part for r in placed.select("part").distinct().collect())
         if not touched:
@@ -57,7 +61,7 @@ class PartedTable:
         values = [c for c in self.schema.names if c not in self.keys]
         stored = self.read(touched).select("*", self._part(), F.lit(0).alias("_new"))
         rows = stored.unionByName(placed.withColumn("_new", F.lit(1))).repartition("part")
-        merged = rows.groupBy("part", *self.keys).agg(F.max_by(F.struct(*values), "_new").alias("_row")).select("part", *self.keys, "_row.*")
+        merged = rows.groupBy("part", *self.keys).agg(F.max_by(F.struct(*values), self.latest or "_new").alias("_row")).select("part", *self.keys, "_row.*")
         versions = _versions(self.spark, self.root)
         number = versions[-1][0] + 1 if versions else 1
         merged.sortWithinPartitions("part", *self.keys).write.partitionBy("part").parquet(f"{self.root}/{VERSION_PREFIX}{number:06d}")

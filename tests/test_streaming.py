@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from barlytics import schemas
+from barlytics.operators.metrics import ticker_metrics
 from barlytics.sources import store
 from barlytics.sources.vendor import ingest_vendor_bars
 from barlytics.streaming.landings import LandingStream, read_landings, stream_ingest
+from barlytics.streaming.live import LiveMetrics
 
 
 def _landing_rows():
@@ -105,3 +107,21 @@ def test_a_late_older_landing_loses_after_the_log_was_folded(spark, initial, tmp
     _write_landings(spark, [landing(5, 1.0, 3), landing(6, 60.0, 10)], str(folder / "second"), groups=1)
     out = stream_ingest(initial, read_landings(spark, str(folder)), run)
     assert {r.date.day: r.close for r in out.where("date >= '2024-01-05'").collect()} == {5: 50.0, 6: 60.0}
+
+
+def test_live_metrics_equal_those_of_the_batch_upsert(spark, initial, tmp_path):
+    rows = _landing_rows()
+    landing, run = tmp_path / "landing", str(tmp_path / "run")
+    half = len(rows) // 2
+    for name, part in (("first", rows[half:]), ("second", rows[:half] + rows[-3:])):
+        _write_landings(spark, part, str(landing / name), groups=2)
+        live = LiveMetrics(initial, run)  # as after a restart
+        live.run(read_landings(spark, str(landing), max_files_per_trigger=1)).awaitTermination()
+    batch = ingest_vendor_bars(spark.createDataFrame(rows, schemas.VENDOR_BARS))
+    bars = store.merge_by_key(initial, batch, schemas.PRICE_KEY)
+    want = {r.ticker: r for r in ticker_metrics(bars).collect()}
+    counts = {r.ticker: (r.n, r.d) for r in bars.groupBy("ticker").agg(F.count("*").alias("n"), F.max("date").alias("d")).collect()}
+    got = live.metrics.read().collect()
+    assert {r.ticker: (r.n_bars, r.latest_date) for r in got} == counts
+    for r in got:
+        assert tuple(r)[3:] == pytest.approx(tuple(want[r.ticker])[1:])
