@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that its predecessor kept and the
 folder with the other tables. Its result is written and read again as the next
-one's input, so a lost executor costs no more than one stage.
+one's input, so a lost executor costs no more than one stage. Stages shorten the
+session's Arrow batches, as whole texts fill a worker's memory quickly.
 """
 
 from __future__ import annotations
@@ -11,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm import decontamination, near_duplicates, packing, secrets, toxicity
-from barlytics.llm.tables import broadcast_if_small, read_table, written
+from barlytics.llm.tables import broadcast_if_small, read_table, short_batches, written
 from barlytics.session import run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that the classifier does not call toxic."""
+    short_batches(spark)
     return toxicity.without_toxic(docs, read_table(spark, folder, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles overlap by 80 percent or more."""
+    short_batches(spark)
     groups = near_duplicates.near_duplicates(spark, docs)
     dropped = written(spark, groups.where("not kept").select("doc_id").distinct(), f"{run_folder(spark, 'duplicates')}/ids")
     return docs.join(broadcast_if_small(dropped, dropped.count()), "doc_id", "left_anti").select(docs.columns)
@@ -29,17 +32,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that contain no item of the benchmark."""
+    short_batches(spark)
     return decontamination.without_benchmark(spark, docs, read_table(spark, folder, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep every document, with the secrets in its text replaced and its length set anew."""
+    short_batches(spark)
     masked = docs.withColumn("text", secrets.redacted())
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack all remaining texts into training sequences."""
+    short_batches(spark)
     return packing.pack(docs)
 
 
