@@ -5,9 +5,10 @@
 2. Bands of the signature are hashed into buckets. Each member of a bucket is
    checked against the bucket's smallest member: first by signature, then on the
    full sets. Connected components join what was linked.
-3. Buckets that still hold several components are compared in full, block by
-   block within tasks, so that links between members other than the smallest
-   are found as well. Only links are written, never all pairs.
+3. Buckets that still hold several components are searched for links between
+   members other than the smallest, block by block within tasks. Only members
+   that share one of their rarest shingles are compared, which loses no link.
+   Only links are written, never all pairs.
 """
 
 from __future__ import annotations
@@ -85,30 +86,49 @@ def _agreement(a: str, b: str) -> Column:
     return F.aggregate(same, F.lit(0), lambda total, x: total + x)
 
 
+def _prefix_sizes(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many of its rarest shingles a set has to compare: two sets that are linked share one of them."""
+    return sizes + (-percent * sizes) // 100 + 1
+
+
 def _bucket_links(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between different components among the rows of one pair of blocks of a bucket.
 
-    Members outside the largest component are compared with all others at once:
-    shingles are numbered, and those of the member marked in a table.
+    Shingles are ordered by how many members have them. Linked sets overlap by so
+    much that they share one of the first in that order, so each member outside
+    the largest component is compared only with members that share one of these.
     """
     frame = frame.drop_duplicates("doc_id").sort_values("doc_id", ignore_index=True)
     ids, sizes = frame["doc_id"].to_numpy(), frame["n_shingles"].to_numpy()
     component = np.unique(frame["component"].to_numpy(), return_inverse=True)[1]
     out: list[tuple[int, int]] = []
     if component.max(initial=0) > 0:
-        universe, codes = np.unique(np.concatenate(frame["shingles"].tolist()), return_inverse=True)
+        universe, codes, counts = np.unique(np.concatenate(frame["shingles"].tolist()), return_inverse=True, return_counts=True)
+        rank = np.empty(len(universe), np.int32)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(universe), dtype=np.int32)
+        codes = rank[codes]
         begin = np.cumsum(sizes) - sizes
-        marked = np.zeros(len(universe), np.int32)
+        for a, n in zip(begin, sizes):
+            codes[a : a + n].sort()
+        member = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
+        prefix = _prefix_sizes(sizes, percent)
+        rare = np.arange(len(codes)) - begin[member] < prefix[member]
+        by_shingle = np.argsort(codes[rare], kind="stable")
+        holders = member[rare][by_shingle]
+        bounds = np.searchsorted(codes[rare][by_shingle], np.arange(len(universe) + 1))
+        marked = np.zeros(len(universe), bool)
         for i in np.flatnonzero(component != np.bincount(component).argmax()):
             own = codes[begin[i] : begin[i] + sizes[i]]
-            marked[own] = 1
-            shared = np.add.reduceat(marked[codes], begin)
-            marked[own] = 0
-            linked = 100 * shared >= percent * (sizes + sizes[i] - shared)
-            others, at = np.unique(component[linked], return_index=True)
-            for c, j in zip(others, np.flatnonzero(linked)[at]):
-                if c != component[i]:
-                    out.append((int(ids[i]), int(ids[j])))
+            near = np.unique(np.concatenate([holders[bounds[c] : bounds[c + 1]] for c in own[: prefix[i]]]))
+            near = near[component[near] != component[i]]
+            if not len(near):
+                continue
+            marked[own] = True
+            shared = np.array([np.count_nonzero(marked[codes[begin[j] : begin[j] + sizes[j]]]) for j in near])
+            marked[own] = False
+            near = near[100 * shared >= percent * (sizes[near] + sizes[i] - shared)]
+            others, at = np.unique(component[near], return_index=True)
+            out.extend((int(ids[i]), int(ids[j])) for j in near[at])
             component[np.isin(component, others)] = component[i]
     return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
 
@@ -202,6 +222,27 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, k: int = 5, percent: i
     return with_id.union(without_id).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one row of each group of near duplicates, with all columns of ``docs``.
+
+    Rows that repeat both doc_id and text count once. Where one doc_id has
+    several texts, each text is judged by itself. Rows without a doc_id stay.
+    """
+    folder = run_folder(spark, "distinct-texts")
+    ids = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = written(spark, ids, f"{folder}/repeated")
+    n_repeated = repeated.count()
+    keyed = docs.withColumn("_row_key", F.col("doc_id").cast("long"))
+    if n_repeated:
+        repeated = broadcast_if_small(repeated, n_repeated)
+        versions = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+        versions = written(spark, versions.withColumn("_row_key", F.xxhash64("doc_id", "text")), f"{folder}/versions")
+        keyed = keyed.join(repeated, "doc_id", "left_anti").unionByName(versions)
+    groups = near_duplicates(spark, keyed.select(F.col("_row_key").alias("doc_id"), "text"), k, percent)
+    dropped = written(spark, groups.where("not kept").select(F.col("doc_id").alias("_row_key")), f"{folder}/dropped")
+    return keyed.join(broadcast_if_small(dropped, dropped.count()), "_row_key", "left_anti").select(docs.columns)
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table by shingles of two words."""
     return near_duplicates(spark, read_table(spark, folder, "documents"), k=2)

@@ -3,8 +3,13 @@
 import random
 import re
 
+import numpy as np
+import pandas as pd
+import pytest
+
 from barlytics.llm.components import connected_components
-from barlytics.llm.near_duplicates import near_duplicates
+from barlytics.llm import near_duplicates as module
+from barlytics.llm.near_duplicates import near_duplicates, without_near_duplicates
 from barlytics.session import run_folder
 
 
@@ -72,3 +77,37 @@ def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(70, 70), (80, 90), (90, 80)], "a long, b long")
     got = dict(connected_components(spark, links, run_folder(spark, "components-test")).collect())
     assert got == {**{i: 1 for i in range(1, 61)}, 80: 80, 90: 80}
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_links_within_a_bucket_join_what_all_pairs_join(percent):
+    rng = np.random.default_rng(percent)
+    for _ in range(40):
+        common = rng.integers(0, 60, 30)
+        sets = [np.unique(np.concatenate([common[: rng.integers(0, 31)], rng.integers(0, 90, rng.integers(1, 12))])) for _ in range(25)]
+        ids = np.arange(25) * 3
+        frame = pd.DataFrame({"doc_id": ids, "n_shingles": [len(s) for s in sets], "component": ids, "shingles": sets})
+
+        def joined(links):
+            component = {int(i): int(i) for i in ids}
+            for a, b in links:
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = {i: new if c == old else c for i, c in component.items()}
+            return component
+
+        def linked(i, j):
+            return 100 * len(np.intersect1d(sets[i], sets[j])) >= percent * len(np.union1d(sets[i], sets[j]))
+
+        every = [(int(ids[i]), int(ids[j])) for i in range(25) for j in range(i) if linked(i, j)]
+        found = [(int(a), int(b)) for a, b in module._bucket_links(frame, percent).to_numpy()]
+        assert joined(found) == joined(every)
+        assert all(linked(a // 3, b // 3) for a, b in found)
+
+
+def test_one_row_stays_for_each_text(spark, documents):
+    same, other, third = "a b c d e f", "q r s t u v", "k l m n o p"
+    rows = [(1, same), (1, same), (2, same), (3, other), (3, third), (4, third), (5, None), (5, None), (None, same), (6, "x y z")]
+    kept = sorted((r.text or "", r.doc_id or 0) for r in without_near_duplicates(spark, documents(rows)).collect())
+    assert [t for t, _ in kept] == sorted(["", same, same, other, third, "x y z"])
+    assert (same, 0) in kept and (other, 3) in kept
+    assert without_near_duplicates(spark, documents([])).collect() == []
