@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlytics.llm import decontamination, near_duplicates, packing, secrets, toxicity
-from barlytics.llm.tables import broadcast_if_small, read_table, short_batches, written
+from barlytics.llm.tables import read_table, short_batches, written
 from barlytics.session import run_folder
 
 
@@ -25,9 +25,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group whose five-word shingles overlap by 80 percent or more."""
     short_batches(spark)
-    groups = near_duplicates.near_duplicates(spark, docs)
-    dropped = written(spark, groups.where("not kept").select("doc_id").distinct(), f"{run_folder(spark, 'duplicates')}/ids")
-    return docs.join(broadcast_if_small(dropped, dropped.count()), "doc_id", "left_anti").select(docs.columns)
+    return near_duplicates.without_near_duplicates(spark, docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
