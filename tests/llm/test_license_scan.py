@@ -32,8 +32,8 @@ def test_phrases_and_notices(spark, documents):
         want = plain(TEXTS[1 if r.doc_id is None else r.doc_id])
         assert (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) == want
         assert 0 <= r.score <= 1
-    # Two changed words break five of the notice's 17 runs, too many for a copy.
-    assert {r.doc_id: r.labels for r in rows}[7] == ""
+    # One word replaced and one put in.
+    assert {r.doc_id: r.labels for r in rows}[7] == "mit"
 
 
 def test_altered_notice_is_found(spark, documents):
@@ -42,5 +42,26 @@ def test_altered_notice_is_found(spark, documents):
     assert (row.labels, row.base_labels, row.n_base) == ("bsd", "", 0)
 
 
+def test_any_single_change_keeps_the_label(spark, documents):
+    rows, want = [], {}
+    for label, notice in license_scan.NOTICES:
+        ws = notice.split()
+        # The last word of some notices is their version, which is not to be changed.
+        for i in range(1, len(ws) - 1):
+            for changed in (ws[:i] + ["zz"] + ws[i:], ws[:i] + ["zz"] + ws[i + 1 :], ws):
+                want[len(rows)] = label
+                rows.append((len(rows), f"a b c {' '.join(changed)} d e"))
+    found = {r.doc_id: r.labels for r in license_scan.scan_licenses(spark, documents(rows)).collect()}
+    missed = [(rows[i][1], found[i]) for i in want if want[i] not in found[i].split(",")]
+    assert missed == []
+    assert all(found[i] == want[i] for i in range(2, len(rows), 3))
+
+
+def test_plain_prose_has_no_label(spark, documents):
+    prose = "the terms of the agreement were published by the city and a copy of this report is free of charge to any person under the law"
+    (row,) = license_scan.scan_licenses(spark, documents([(1, prose)])).collect()
+    assert row.labels == ""
+
+
 def test_no_documents(spark, documents):
     assert license_scan.scan_licenses(spark, documents([])).collect() == []
