@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barlytics.functions.columns import running
-from barlytics.operators import crossover, features, folds, metrics, series
+from barlytics.operators import crossover, features, folds, long_series, metrics, series
 from barlytics.schemas import DATE, TICKER
 from barlytics.sources.tables import read_prices
 
@@ -40,6 +40,11 @@ def drawdown_series(spark: SparkSession, base: str) -> DataFrame:
     return series.return_series(_prices(spark, base)).select(TICKER, DATE, "drawdown")
 
 
+def segmented_series(spark: SparkSession, base: str) -> DataFrame:
+    """Return, growth and drawdown of every bar, with each year of a ticker as a task's work."""
+    return long_series.return_series_in_segments(_prices(spark, base)).select(TICKER, DATE, "daily_return", "cumulative", "drawdown")
+
+
 def ticker_metrics(spark: SparkSession, base: str) -> DataFrame:
     """The five return and risk metrics of every stored ticker."""
     return metrics.ticker_metrics(_prices(spark, base))

@@ -107,6 +107,7 @@ FROM ({rows}) GROUP BY ticker
 DAILY_RETURN_SQL = _BARS + "SELECT ticker, date, daily_return FROM backtest"
 CUMULATIVE_GROWTH_SQL = _BARS + "SELECT ticker, date, cumulative FROM backtest"
 DRAWDOWN_SERIES_SQL = _BARS + "SELECT ticker, date, drawdown FROM backtest"
+SEGMENTED_SERIES_SQL = _BARS + "SELECT ticker, date, daily_return, cumulative, drawdown FROM backtest"
 TICKER_METRICS_SQL = _BARS + "SELECT * FROM metrics"
 TOTAL_RETURN_SQL = _BARS + "SELECT ticker, total_return FROM metrics"
 AVG_DAILY_RETURN_SQL = _BARS + "SELECT ticker, avg_daily_return FROM metrics"

@@ -5,7 +5,7 @@ import pytest
 from barlytics.plans import bars, bars_sql
 
 JOBS = [
-    "daily_return", "cumulative_growth", "drawdown_series", "ticker_metrics", "total_return",
+    "daily_return", "cumulative_growth", "drawdown_series", "segmented_series", "ticker_metrics", "total_return",
     "avg_daily_return", "volatility", "sharpe_ratio", "max_drawdown", "benchmark_comparison",
     "sma_50", "sma_200", "crossover_signal", "strategy_return", "strategy_growth",
     "crossover_backtest", "evaluation_window", "strategy_summary", "exposure", "ma_ratios",
