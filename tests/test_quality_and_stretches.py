@@ -1,5 +1,6 @@
 """Suspicious prices, phases, regimes, intervals and weights against plain versions of the same rules."""
 
+import tracemalloc
 from datetime import date, timedelta
 from itertools import combinations, product
 from statistics import median
@@ -126,6 +127,21 @@ def test_least_risk_weights():
         assert w @ c @ w <= np.einsum("ij,jk,ik->i", tried, c, tried).min() * (1 + 1e-6)
 
 
+def test_many_stocks_need_no_matrix_of_all_pairs():
+    rng = np.random.default_rng(5)
+    x = (rng.uniform(0, 2, (1500, 1)) * rng.normal(size=252) + rng.normal(size=(1500, 252)) * rng.uniform(0.2, 2, (1500, 1))) / 100
+    tracemalloc.start()
+    w = least_risk.shrunk_weights(x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * 1500 * 1500
+    c = np.cov(x)
+    c = (c + np.diag(np.diag(c))) / 2
+    best = least_risk.least_risk(c)
+    assert w.min() >= 0 and w.sum() == pytest.approx(1)
+    assert w @ c @ w <= best @ c @ best * (1 + 1e-6)
+
+
 def test_later_days_never_change_weights(spark):
     rng = np.random.default_rng(4)
     walk = lambda t, n: bar_rows(100 * np.exp(np.cumsum(rng.normal(0, 0.01, n))), t)
